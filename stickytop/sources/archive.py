@@ -15,7 +15,8 @@ from stickytop.functions.text import field, parse_int32, split_tabs
 ARCHIVE_FIELDS = 6
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
+def classify_archive_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed fields and a rejection reason (null if valid)."""
     f = F.col("_f")
     nums = {"cnt": 2, "last_ts": 3, "insert_ts": 4, "mark": 5}
     df = lines.withColumn("_f", split_tabs("line"))
@@ -35,7 +36,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
 def parse_archive_lines(lines: DataFrame) -> DataFrame:
     """Valid archive rows: ``hour_ts, app_id, content, cnt, last_ts, insert_ts, mark``."""
     return (
-        _parsed(lines)
+        classify_archive_lines(lines)
         .where(F.col("reason").isNull())
         .select("hour_ts", "app_id", "content", "cnt", "last_ts", "insert_ts", "mark")
     )
@@ -43,4 +44,4 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_archive_lines(lines: DataFrame) -> DataFrame:
     """Six-field archive lines with a malformed number."""
-    return _parsed(lines).where(F.col("reason") == "count").select("hour_ts", "line", "reason")
+    return classify_archive_lines(lines).where(F.col("reason") == "count").select("hour_ts", "line", "reason")
