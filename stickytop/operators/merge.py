@@ -9,7 +9,7 @@ aggregate around a single shuffle, rather than a full outer join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stickytop.config import TTL_SECONDS
@@ -22,15 +22,18 @@ def expire_state(snapshot: DataFrame, now: int, ttl: int = TTL_SECONDS) -> DataF
     return snapshot.where(F.col("last_ts") > F.lit(now - ttl))
 
 
-def tag_origin(raw: DataFrame | None, state: DataFrame | None) -> DataFrame:
+def tag_origin(raw: DataFrame | None, state: DataFrame | None, by: list[str] | None = None) -> DataFrame:
     """Give raw rows and incumbent rows one shape: ``cur, prev, state_ts, seen, mark``.
 
     Raw rows are (cnt, 0, null, 1, 0); incumbent rows are (0, cnt, last_ts, 0, 1).
+    Columns in ``by`` (such as the step hour of a replay) are carried along.
     """
+    by = by or []
     parts = []
     if raw is not None:
         parts.append(
             raw.select(
+                *by,
                 *KEY,
                 F.col("cnt").cast("long").alias("cur"),
                 F.lit(0).cast("long").alias("prev"),
@@ -42,6 +45,7 @@ def tag_origin(raw: DataFrame | None, state: DataFrame | None) -> DataFrame:
     if state is not None:
         parts.append(
             state.select(
+                *by,
                 *KEY,
                 F.lit(0).cast("long").alias("cur"),
                 F.col("cnt").cast("long").alias("prev"),
@@ -58,15 +62,18 @@ def tag_origin(raw: DataFrame | None, state: DataFrame | None) -> DataFrame:
     return out
 
 
-def merge_counts(tagged: DataFrame, now: int) -> DataFrame:
+def merge_counts(tagged: DataFrame, now: int | Column, by: list[str] | None = None) -> DataFrame:
     """One row per (app_id, content): ``cur, prev, cnt, last_ts, mark``.
 
     ``cur`` and ``prev`` are 64-bit sums of each side (repeated state keys add
     up); ``cnt`` is ``cur`` unless that is 0, then ``prev``; ``last_ts`` is
     ``now`` if the key had a raw row, else its largest state last-seen time;
-    ``mark`` is 1 for an incumbent.
+    ``mark`` is 1 for an incumbent. With ``by``, rows are merged per
+    (``by``, app_id, content) and ``now`` may be a column over ``by``.
     """
-    agg = tagged.groupBy(*KEY).agg(
+    by = by or []
+    now_col = now if isinstance(now, Column) else F.lit(now)
+    agg = tagged.groupBy(*by, *KEY).agg(
         F.sum("cur").alias("cur"),
         F.sum("prev").alias("prev"),
         F.max("seen").alias("seen"),
@@ -74,11 +81,12 @@ def merge_counts(tagged: DataFrame, now: int) -> DataFrame:
         F.max("mark").alias("mark"),
     )
     return agg.select(
+        *by,
         *KEY,
         "cur",
         "prev",
         F.when(F.col("cur") != 0, F.col("cur")).otherwise(F.col("prev")).alias("cnt"),
-        F.when(F.col("seen") == 1, F.lit(now).cast("long")).otherwise(F.col("state_ts")).alias("last_ts"),
+        F.when(F.col("seen") == 1, now_col.cast("long")).otherwise(F.col("state_ts")).alias("last_ts"),
         F.col("mark").cast("int").alias("mark"),
     )
 
