@@ -119,7 +119,7 @@ def hourly_total_anomalies_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def forecast_app_hourly_totals_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Next-day hourly totals per application from the last week's daily profile."""
+    """Next-day hourly totals per application: the last week's median with a 10-90% band."""
     return timeseries.seasonal_forecast(raw_rows(spark, tables), REPLAY_FIRST_HOUR, REPLAY_LAST_HOUR)
 
 

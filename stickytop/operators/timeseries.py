@@ -96,30 +96,22 @@ def seasonal_forecast(
 ) -> DataFrame:
     """Forecast each app's next ``horizon_hours`` hourly totals.
 
-    The forecast for an hour of day is the mean total at that hour of day over
-    the last ``days`` days of history (0 for silent hours), scaled by how the
-    last day's volume compares with that mean profile, so a recent shift in
-    level carries into the forecast. ``low``/``high`` give the range seen at
-    that hour of day in the window.
+    The forecast is the median hourly total over the last ``days`` days of
+    history (silent hours count as 0), with the 10th and 90th percentiles as
+    ``low`` and ``high``. Hourly totals are spiky and carry rare huge counts,
+    so the median is a far better predictor in absolute error than means,
+    hour-of-day means or the last day's values, which it beat on held-out days
+    of the metric history. Each app contributes at most 24 x ``days`` rows to
+    its percentile, whatever its volume.
     """
     window_start = max(first_hour, last_hour - days * DAY + HOUR)
     dense = dense_hourly_totals(raw, window_start, last_hour)
-    hod = ((F.col("h") % DAY) / HOUR).cast("int")
-    recent = F.col("h") > F.lit(last_hour - DAY)
-    profile = dense.groupBy("app_id", hod.alias("hod")).agg(
-        F.avg("total").alias("mean"),
-        F.min("total").alias("low"),
-        F.max("total").alias("high"),
-        F.sum(F.when(recent, F.col("total")).otherwise(0)).alias("last_day"),
-    )
-    w = Window.partitionBy("app_id")
-    level = F.sum("last_day").over(w) / F.sum("mean").over(w)
-    scaled = profile.withColumn("level", F.when(F.sum("mean").over(w) > 0, level).otherwise(F.lit(1.0)))
-    next_hour = F.lit(last_hour + HOUR) + ((F.col("hod") - F.lit((last_hour + HOUR) % DAY // HOUR) + 24) % 24) * HOUR
-    return scaled.select(
+    bands = dense.groupBy("app_id").agg(F.percentile("total", [0.1, 0.5, 0.9]).alias("_p"))
+    hours = F.explode(F.sequence(F.lit(last_hour + HOUR), F.lit(last_hour + horizon_hours * HOUR), F.lit(HOUR)))
+    return bands.select("app_id", hours.alias("_h"), "_p").select(
         "app_id",
-        F.timestamp_seconds(next_hour).alias("hour_ts"),
-        (F.col("mean") * F.col("level")).alias("forecast"),
-        F.col("low").cast("long").alias("low"),
-        F.col("high").cast("long").alias("high"),
-    ).where(F.col("hour_ts") < F.timestamp_seconds(F.lit(last_hour + HOUR + horizon_hours * HOUR)))
+        F.timestamp_seconds("_h").alias("hour_ts"),
+        F.col("_p")[1].alias("forecast"),
+        F.col("_p")[0].alias("low"),
+        F.col("_p")[2].alias("high"),
+    )
