@@ -17,8 +17,10 @@ TRIM_CHARS = "".join(chr(code) for code in range(0x21))
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-# An integer literal: optional sign followed by ASCII digits.
-INT_LITERAL = r"^[+-]?[0-9]+$"
+# An integer literal: optional sign followed by ASCII digits, nothing else.
+# (\A and \z anchor at the very ends; "$" would also match before a final
+# line break.)
+INT_LITERAL = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,8 +63,7 @@ def parse_int32(c: Column | str) -> Column:
     else, including padding, fractions and out-of-range values, gives null.
     """
     c = _col(c)
-    value = F.when(c.rlike(INT_LITERAL), c.try_cast("long"))
-    return F.when(value.between(INT32_MIN, INT32_MAX), value)
+    return F.when(c.rlike(INT_LITERAL), c.try_cast("int")).cast("long")
 
 
 def is_int32(c: Column | str) -> Column:

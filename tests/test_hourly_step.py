@@ -170,4 +170,5 @@ def explained(df) -> str:
 def test_step_plan_has_group_limit_and_no_python(step):
     plan = explained(step.ranked)
     assert "WindowGroupLimit" in plan
-    assert "Python" not in plan and "ArrowEval" not in plan
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow"):
+        assert python_node not in plan
