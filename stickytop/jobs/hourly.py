@@ -124,3 +124,19 @@ def k_shrink_step_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def with_hour(df: DataFrame, hour: int) -> DataFrame:
     return df.withColumn("hour_ts", F.timestamp_seconds(F.lit(hour)))
+
+
+def quarantine_reason_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Refused raw lines per filed hour and reason: a monitor of the raw feed."""
+    from stickytop.operators.quality import rejection_counts
+
+    return rejection_counts(quarantine_raw_lines(read_table(spark, tables, "metric_lines")))
+
+
+def topk_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Per application, the share of the step hour's volume its winners carry."""
+    from stickytop.operators.joins import hour_totals
+    from stickytop.operators.quality import topk_coverage
+
+    totals = hour_totals(hour_raw_rows(spark, tables, STEP_HOUR))
+    return topk_coverage(totals, step(spark, tables).winners)
