@@ -112,3 +112,26 @@ def test_stream_top_k_equals_replay_across_restart(spark, events, small_tables):
         (r.app_id, r.content, r.cnt, r.last_ts, LAST) for r in history.where(F.col("h") == LAST).collect()
     )
     assert got == want
+
+
+def test_archive_indexing_survives_restart_and_replays(spark, small_tables):
+    from stickytop.sinks.documents import read_store
+    from stickytop.sources import parse_archive_lines
+    from stickytop.streaming.indexing import ArchiveIndexer
+
+    lines = read_table(spark, small_tables, "archive_lines")
+    hours = sorted(r.h for r in lines.select(F.unix_seconds("hour_ts").alias("h")).distinct().collect())
+    half = hours[len(hours) // 2]
+    parts = []
+    for cond in (F.unix_seconds("hour_ts") < half, F.unix_seconds("hour_ts") >= half):
+        path = scratch_path(spark, "archive-part")
+        lines.where(cond).coalesce(1).write.parquet(path)
+        parts.append(path)
+    inbox, root = scratch_path(spark, "inbox"), scratch_path(spark, "archive-stream")
+    indexer = ArchiveIndexer(store=f"{root}/store", quarantine=f"{root}/quarantine")
+    feed(spark, parts[:1], inbox)
+    run_until_drained(indexer.start(file_stream(spark, inbox), f"{root}/ckpt"))
+    feed(spark, parts[1:], inbox)
+    run_until_drained(indexer.start(file_stream(spark, inbox), f"{root}/ckpt"))
+    indexer(spark.read.parquet(parts[0]), 0)  # a replayed batch adds nothing
+    assert read_store(spark, indexer.store).count() == parse_archive_lines(lines).count()
