@@ -120,16 +120,19 @@ def daily_top_k(raw: DataFrame, k: int = 3) -> DataFrame:
 def latest_archived(archive: DataFrame) -> DataFrame:
     """Per (app_id, content), the rows with the largest insert_ts, combined.
 
-    cnt sums those rows, last_ts and mark take their largest values. One
-    shuffle by key feeds both the window and the aggregate.
+    cnt sums those rows, last_ts and mark take their largest values. Two
+    aggregates, both combined map-side: per (key, insert_ts) first, then the
+    entry with the largest insert_ts per key, so repeated rows of one key never
+    gather in one task.
     """
-    w = Window.partitionBy(*KEY)
-    latest = archive.withColumn("_max_insert", F.max("insert_ts").over(w)).where(
-        F.col("insert_ts") == F.col("_max_insert")
+    per_insert = archive.groupBy(*KEY, "insert_ts").agg(
+        F.sum("cnt").alias("cnt"), F.max("last_ts").alias("last_ts"), F.max("mark").alias("mark")
     )
-    return latest.groupBy(*KEY).agg(
-        F.sum("cnt").alias("cnt"),
-        F.max("last_ts").alias("last_ts"),
-        F.max("insert_ts").alias("insert_ts"),
-        F.max("mark").alias("mark"),
+    latest = per_insert.groupBy(*KEY).agg(F.max(F.struct("insert_ts", "cnt", "last_ts", "mark")).alias("_l"))
+    return latest.select(
+        *KEY,
+        F.col("_l.cnt").alias("cnt"),
+        F.col("_l.last_ts").alias("last_ts"),
+        F.col("_l.insert_ts").alias("insert_ts"),
+        F.col("_l.mark").alias("mark"),
     )

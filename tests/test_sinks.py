@@ -132,3 +132,21 @@ def test_extract_fills_five_files_when_rows_allow(spark):
     write_app_month(log, 4407, "2017-12", dest)
     assert len(glob.glob(os.path.join(dest, "part-*"))) == 5
     assert read_tsv(spark, dest, EXTRACT_COLUMNS).count() == 28
+
+
+def test_repeated_lines_are_numbered_across_ranges(spark, monkeypatch):
+    import stickytop.operators.documents as documents
+
+    monkeypatch.setattr(documents, "COPY_RANGE", 3)
+    hour = dt.datetime(2025, 6, 1, 23)
+    rows = [(hour, "part-0", "a", "m", 3, 1748818800, 1748818800, 0)] * 7 + [
+        (hour, "part-0", "a", "n", 1, 1748818800, 1748818800, 0)
+    ]
+    archive = spark.createDataFrame(
+        rows,
+        "hour_ts timestamp, file string, app_id string, content string, cnt long, last_ts long, insert_ts long, mark int",
+    )
+    first = sorted(r.doc_id for r in documents.archive_documents(archive, "metric", "metric").collect())
+    again = sorted(r.doc_id for r in documents.archive_documents(archive, "metric", "metric").collect())
+    assert len(first) == 8 and len(set(first)) == 8
+    assert first == again
