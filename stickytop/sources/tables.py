@@ -18,8 +18,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table of the service by name."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read one Parquet table of the service by name.
+
+    A table stored as a few large row groups scans as fewer partitions than
+    the cluster has cores; such a scan is dealt round robin over all cores so
+    parsing runs in parallel. Filters and column pruning still reach the scan.
+    Large tables already split into many partitions and are left as they are.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_hourly_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
