@@ -26,10 +26,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Large tables already split into many partitions and are left as they are.
     """
     df = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access, such as Spark Connect
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_hourly_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
