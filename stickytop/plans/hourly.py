@@ -105,6 +105,7 @@ def run_hour(
     serving_table: str = "metric_topk",
     tz: str = "UTC",
     snapshot_files: int | None = None,
+    fmt: str = "parquet",
 ) -> HourOutputs:
     """Run one scheduled hour end to end and write every output, keyed by hour.
 
@@ -114,8 +115,11 @@ def run_hour(
     start). Raw lines with a malformed count go to the quarantine output instead
     of failing the run. Archive, snapshot and quarantine are written to
     ``<out_root>/{archive,snapshot,quarantine}/hour=yyyyMMddHH``, so a rerun of
-    the hour replaces only that hour. When ``serving_url`` is given, the
-    winners replace the contents of the serving table.
+    the hour replaces only that hour. With ``fmt="text"`` the archive and the
+    snapshot are tab-separated lines (``app_id, content, cnt, last_ts,
+    insert_ts, mark`` and ``app_id, content, cnt, last_ts, update_ts``), the
+    layout the archive and snapshot parsers read. When ``serving_url`` is
+    given, the winners replace the contents of the serving table.
     """
     from stickytop.sinks.files import write_hour
     from stickytop.sinks.jdbc import publish_table
@@ -131,8 +135,8 @@ def run_hour(
     try:
         root = out_root.rstrip("/")
         paths = HourOutputs(
-            archive=write_hour(result.archive, f"{root}/archive", now),
-            snapshot=write_hour(result.winners, f"{root}/snapshot", now, files=snapshot_files),
+            archive=write_hour(result.archive, f"{root}/archive", now, fmt=fmt),
+            snapshot=write_hour(result.winners, f"{root}/snapshot", now, fmt=fmt, files=snapshot_files),
             quarantine=write_hour(quarantine_raw_lines(hour_lines), f"{root}/quarantine", now),
             serving_table=None,
         )

@@ -37,14 +37,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_hourly_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read hour-partitioned text files into ``hour_ts, file, line``.
 
-    The hour comes from the folder path: either one ``yyyyMMddHH`` folder or a
-    ``yyyyMMdd/HH`` pair. Lines are read verbatim, with no quoting rules, as the
+    The hour comes from the folder path: either one ``yyyyMMddHH`` folder
+    (optionally named ``hour=yyyyMMddHH``) or a ``yyyyMMdd/HH`` pair. Lines are read verbatim, with no quoting rules, as the
     files are not CSV.
     """
     if isinstance(paths, str):
         paths = [paths]
     df = spark.read.text(paths).withColumn("_path", F.col("_metadata.file_path"))
-    compact = F.regexp_extract("_path", r"/(\d{10})/[^/]+$", 1)
+    compact = F.regexp_extract("_path", r"/(?:hour=)?(\d{10})/[^/]+$", 1)
     split_day = F.regexp_extract("_path", r"/(\d{8})/(\d{2})/[^/]+$", 1)
     split_hour = F.regexp_extract("_path", r"/(\d{8})/(\d{2})/[^/]+$", 2)
     stamp = F.when(compact != "", compact).otherwise(F.concat(split_day, split_hour))

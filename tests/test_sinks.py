@@ -150,3 +150,27 @@ def test_repeated_lines_are_numbered_across_ranges(spark, monkeypatch):
     again = sorted(r.doc_id for r in documents.archive_documents(archive, "metric", "metric").collect())
     assert len(first) == 8 and len(set(first)) == 8
     assert first == again
+
+
+def test_text_outputs_read_back_through_the_parsers(spark):
+    from stickytop.plans.hourly import hourly_step
+    from stickytop.sources import parse_archive_lines, parse_raw_lines, parse_snapshot_lines, read_hourly_text
+
+    h = 1748822400
+    ts = dt.datetime.fromtimestamp(h, dt.timezone.utc).replace(tzinfo=None)
+    lines = spark.createDataFrame(
+        [(ts, "f", "a\tm\t4"), (ts, "f", "a\t指标\t9"), (ts, "f", "b\tx\t-1")],
+        "hour_ts timestamp, file string, line string",
+    )
+    out = scratch_path(spark, "text-hour")
+    paths = run_hour(lines, None, h, out, fmt="text")
+    archive = parse_archive_lines(read_hourly_text(spark, f"{paths.archive}/*"))
+    snapshot = parse_snapshot_lines(read_hourly_text(spark, f"{paths.snapshot}/*"))
+    step = hourly_step(parse_raw_lines(lines), None, h)
+    assert sorted(tuple(r) for r in archive.drop("hour_ts").collect()) == sorted(
+        tuple(r) for r in step.archive.collect()
+    )
+    assert sorted(tuple(r) for r in snapshot.drop("hour_ts").collect()) == sorted(
+        (r.app_id, r.content, r.cnt, r.last_ts) for r in step.winners.collect()
+    )
+    assert {r.hour_ts for r in archive.collect()} == {ts}
