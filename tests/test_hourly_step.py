@@ -20,6 +20,8 @@ from stickytop.sources import parse_raw_lines, parse_snapshot_lines, quarantine_
 NOW = 1491876000  # 2017-04-11 02:00:00 UTC
 HOUR_TS = dt.datetime(2017, 4, 11, 2)
 
+# Raw and snapshot lines below are made up for the test, including the
+# deliberately malformed ones.
 RAW = [
     "a\theld\t2",
     " a\t held \t 3",
@@ -128,6 +130,7 @@ def test_k_below_one_is_rejected(spark):
         hourly_step(raw, None, NOW, k=0)
 
 
+# Deliberately malformed lines, made up for the test.
 @pytest.mark.parametrize(
     "line,reason",
     [
