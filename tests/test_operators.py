@@ -83,3 +83,21 @@ def test_daily_log_paths_separated_by_commas(spark):
         paths.append(path)
     rows = read_daily_log_text(spark, ",".join(paths)).collect()
     assert sorted(r.app_id for r in rows) == ["04407", "4407"]
+
+
+def test_selecting_an_hour_prunes_partitions(spark):
+    import contextlib
+    import datetime as dt
+    import io
+
+    rows = [(dt.datetime(2025, 6, 2, h), "f", f"a\tm\t{h}") for h in range(4)]
+    path = scratch_path(spark, "hour-partitioned")
+    spark.createDataFrame(rows, "hour_ts timestamp, file string, line string").write.partitionBy("hour_ts").parquet(path)
+    table = spark.read.parquet(path)
+    one = scan_hour(table, 1748826000)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one.explain(mode="formatted")
+    scan = buf.getvalue().split("(1) Scan parquet")[1].split("\n\n")[0]
+    assert "PartitionFilters: [isnotnull(hour_ts" in scan and "hour_ts" in scan
+    assert [r.line for r in one.collect()] == ["a\tm\t1"]
