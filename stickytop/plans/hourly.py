@@ -129,7 +129,12 @@ def run_hour(
 
     hour_lines = scan_hour(raw_lines, now)
     raw = parse_raw_lines(hour_lines)
-    snapshot = parse_snapshot_lines(snapshot_lines) if snapshot_lines is not None else None
+    if snapshot_lines is None:
+        snapshot = None
+    elif "line" in snapshot_lines.columns:
+        snapshot = parse_snapshot_lines(snapshot_lines)
+    else:
+        snapshot = snapshot_lines.select("app_id", "content", "cnt", "last_ts")
     result = hourly_step(raw, snapshot, now, k, ttl)
     merged = result.merged.persist()
     try:
