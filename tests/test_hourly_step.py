@@ -175,3 +175,12 @@ def test_step_plan_has_group_limit_and_no_python(step):
     assert "WindowGroupLimit" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow"):
         assert python_node not in plan
+
+
+def test_strict_mode_fails_on_a_bad_count_only(spark):
+    from stickytop.sources import strict_raw_lines
+
+    ok = strict_raw_lines(lines_df(spark, ["a\tm\t1", "a\tshort", "a\t12345678\tx"]), max_len=8)
+    assert [(r.content, r.cnt) for r in ok.collect()] == [("m", 1)]
+    with pytest.raises(Exception, match="malformed count"):
+        strict_raw_lines(lines_df(spark, ["a\tm\t1.0"]), max_len=8).collect()
