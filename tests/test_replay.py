@@ -152,3 +152,35 @@ def test_upserting_every_step_equals_latest_nonempty_step(spark):
     want = sorted(latest_nonempty_step(hist).select(*cols).collect())
     assert sorted(table.collect()) == want
     hist.unpersist()
+
+
+def test_churn_and_tenure_follow_the_history(spark, small_tables):
+    from stickytop.operators.replay import churn, tenure
+
+    raw, snap = inputs(spark, small_tables)
+    hist = snapshot_history(raw, snap, FIRST, LAST).persist()
+    win = {}
+    for r in hist.collect():
+        win.setdefault((r.h, r.app_id), set()).add(r.content)
+    apps = {a for _, a in win}
+    want = set()
+    for h in range(FIRST + HOUR, LAST + 1, HOUR):
+        for a in apps:
+            now, before = win.get((h, a), set()), win.get((h - HOUR, a), set())
+            if now ^ before:
+                want.add((h, a, len(now - before), len(before - now)))
+    got = {
+        (r.h, r.app_id, r.admitted, r.evicted)
+        for r in churn(hist, FIRST, LAST).select(F.unix_seconds("hour_ts").alias("h"), "*").collect()
+    }
+    assert got == want
+    held = {}
+    for (h, a), names in win.items():
+        for n in names:
+            held.setdefault((a, n), []).append(h)
+    got_tenure = {
+        (r.app_id, r.content): (r.hours_held, r.f, r.l)
+        for r in tenure(hist).select("*", F.unix_seconds("first_hour").alias("f"), F.unix_seconds("last_hour").alias("l")).collect()
+    }
+    assert got_tenure == {k: (len(v), min(v), max(v)) for k, v in held.items()}
+    hist.unpersist()
