@@ -68,7 +68,7 @@ def app_shares(raw: DataFrame, n: int = 10) -> DataFrame:
     gathers all applications in one task.
     """
     per_app = raw.groupBy("app_id").agg(F.count(F.lit(1)).alias("lines"))
-    total = raw.select(F.count(F.lit(1))).scalar()
+    total = per_app.select(F.sum("lines")).scalar()
     top = top_n(per_app, n, [F.col("lines").desc(), F.col("app_id").asc()])
     return top.select("app_id", "lines", (F.col("lines") / total).cast("double").alias("share"), "rank")
 

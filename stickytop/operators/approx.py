@@ -40,14 +40,13 @@ def heavy_hitters(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """Names carrying at least ``share`` of their app's positive volume.
 
     Totals per (app, name) are combined map-side before the shuffle; the per-app
-    volume is a second, one-row-per-app aggregate joined back on app_id (adaptive
-    execution broadcasts it when small and splits a hot app's partition
-    otherwise). Reported totals are exact, so every name at or above the share
+    volume is summed from those totals (one row per app) and joined back on
+    app_id (adaptive execution broadcasts it when small and splits a hot app's
+    partition otherwise). Reported totals are exact, so every name at or above the share
     appears and none below it.
     """
-    positive = raw.where(F.col("cnt") > 0)
-    per_name = positive.groupBy("app_id", "content").agg(F.sum("cnt").alias("est"))
-    per_app = positive.groupBy("app_id").agg(F.sum("cnt").alias("_volume"))
+    per_name = raw.where(F.col("cnt") > 0).groupBy("app_id", "content").agg(F.sum("cnt").alias("est"))
+    per_app = per_name.groupBy("app_id").agg(F.sum("est").alias("_volume"))
     return (
         per_name.join(per_app, "app_id")
         .where(F.col("est") >= F.col("_volume") * F.lit(share))

@@ -22,18 +22,20 @@ def topk_coverage(hour_totals: DataFrame, winners: DataFrame) -> DataFrame:
     view is meant to show.
     """
     positive = F.greatest(F.col("cur"), F.lit(0))
-    volume = hour_totals.groupBy("app_id").agg(F.sum(positive).alias("volume"))
     won = winners.select("app_id", "content", F.lit(1).alias("_won"))
-    seen = hour_totals.join(won, ["app_id", "content"], "inner").groupBy("app_id").agg(
-        F.count(F.lit(1)).alias("winners_seen"), F.sum(positive).alias("covered")
+    both = hour_totals.select("app_id", "content", "cur").join(won, ["app_id", "content"], "full")
+    won_row = F.col("_won") == 1
+    out = both.groupBy("app_id").agg(
+        F.count(F.when(won_row, 1)).alias("winners"),
+        F.count(F.when(won_row & F.col("cur").isNotNull(), 1)).alias("winners_seen"),
+        F.coalesce(F.sum(positive), F.lit(0)).alias("volume"),
+        F.coalesce(F.sum(F.when(won_row, positive)), F.lit(0)).alias("covered"),
     )
-    counts = winners.groupBy("app_id").agg(F.count(F.lit(1)).alias("winners"))
-    out = counts.join(volume, "app_id", "full").join(seen, "app_id", "left")
     return out.select(
         "app_id",
-        F.coalesce("winners", F.lit(0)).cast("long").alias("winners"),
-        F.coalesce("winners_seen", F.lit(0)).cast("long").alias("winners_seen"),
-        F.coalesce("volume", F.lit(0)).cast("long").alias("volume"),
-        F.coalesce("covered", F.lit(0)).cast("long").alias("covered"),
-        F.when(F.col("volume") > 0, F.coalesce("covered", F.lit(0)) / F.col("volume")).alias("coverage"),
+        F.col("winners").cast("long").alias("winners"),
+        F.col("winners_seen").cast("long").alias("winners_seen"),
+        F.col("volume").cast("long").alias("volume"),
+        F.col("covered").cast("long").alias("covered"),
+        F.when(F.col("volume") > 0, F.col("covered") / F.col("volume")).alias("coverage"),
     )
