@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stickytop.config import DEFAULT_K, TTL_SECONDS
 from stickytop.jobs.schedule import RUN_TIME, STEP_HOUR
+from stickytop.operators.joins import hour_totals
 from stickytop.operators.merge import expire_state
+from stickytop.operators.quality import rejection_counts, topk_coverage
 from stickytop.plans.hourly import HourlyResult, hourly_step, run_hour
 from stickytop.session import scratch_path
 from stickytop.sinks.files import read_hours
@@ -128,15 +130,10 @@ def with_hour(df: DataFrame, hour: int) -> DataFrame:
 
 def quarantine_reason_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Refused raw lines per filed hour and reason: a monitor of the raw feed."""
-    from stickytop.operators.quality import rejection_counts
-
     return rejection_counts(quarantine_raw_lines(read_table(spark, tables, "metric_lines")))
 
 
 def topk_coverage_job(spark: SparkSession, tables: str) -> DataFrame:
     """Per application, the share of the step hour's volume its winners carry."""
-    from stickytop.operators.joins import hour_totals
-    from stickytop.operators.quality import topk_coverage
-
     totals = hour_totals(hour_raw_rows(spark, tables, STEP_HOUR))
     return topk_coverage(totals, step(spark, tables).winners)

@@ -12,7 +12,6 @@ import datetime as dt
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from stickytop.plans.hourly import hourly_step
 from stickytop.sources import parse_raw_lines, parse_snapshot_lines, quarantine_raw_lines

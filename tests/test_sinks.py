@@ -7,7 +7,6 @@ import datetime as dt
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from stickytop.operators.documents import validate_documents
 from stickytop.plans.extract import EXTRACT_COLUMNS, read_tsv, write_app_month
