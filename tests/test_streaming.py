@@ -135,3 +135,17 @@ def test_archive_indexing_survives_restart_and_replays(spark, small_tables):
     run_until_drained(indexer.start(file_stream(spark, inbox), f"{root}/ckpt"))
     indexer(spark.read.parquet(parts[0]), 0)  # a replayed batch adds nothing
     assert read_store(spark, indexer.store).count() == parse_archive_lines(lines).count()
+
+
+def test_batch_log_replays_overwrite_and_latest_wins(spark):
+    root = scratch_path(spark, "batch-log")
+    log = BatchLog(root)
+    schema = "window_start timestamp, app_id string, metric string, points long"
+    import datetime as dt
+
+    t = dt.datetime(2025, 6, 2)
+    log(spark.createDataFrame([(t, "a", "m", 1), (t, "a", None, 2)], schema), 0)
+    log(spark.createDataFrame([(t, "a", "m", 1), (t, "a", None, 2)], schema), 0)  # replayed batch
+    log(spark.createDataFrame([(t, "a", "m", 5)], schema), 1)
+    got = sorted((r.metric or "", r.points) for r in read_latest(spark, root, COUNT_KEYS).collect())
+    assert got == [("", 2), ("m", 5)]
