@@ -15,6 +15,7 @@ Spark limits to k rows per application before its shuffle.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -137,13 +138,21 @@ def run_hour(
     result = hourly_step(raw, snapshot, now, k, ttl)
     merged = result.merged.persist()
     try:
+        merged.count()  # merge once; the archive and the ranking read the persisted rows
         root = out_root.rstrip("/")
-        paths = HourOutputs(
-            archive=write_hour(result.archive, f"{root}/archive", now, fmt=fmt),
-            snapshot=write_hour(result.winners, f"{root}/snapshot", now, fmt=fmt, files=snapshot_files),
-            quarantine=write_hour(quarantine_raw_lines(hour_lines), f"{root}/quarantine", now),
-            serving_table=None,
-        )
+        # Independent outputs: submit them together so their stages share the executors.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            archive = pool.submit(write_hour, result.archive, f"{root}/archive", now, fmt=fmt)
+            snapshot = pool.submit(
+                write_hour, result.winners, f"{root}/snapshot", now, fmt=fmt, files=snapshot_files
+            )
+            quarantine = pool.submit(write_hour, quarantine_raw_lines(hour_lines), f"{root}/quarantine", now)
+            paths = HourOutputs(
+                archive=archive.result(),
+                snapshot=snapshot.result(),
+                quarantine=quarantine.result(),
+                serving_table=None,
+            )
         if serving_url is not None:
             publish_table(result.serving(tz), serving_url, serving_table)
             paths.serving_table = serving_table
