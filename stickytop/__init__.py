@@ -8,6 +8,18 @@ table, loads archives into monthly document collections, replays history,
 runs the same logic on streams, and reports on the metric data.
 """
 
+from stickytop.plans.backfill import run_backfill
 from stickytop.plans.hourly import HourlyResult, hourly_step, run_hour, to_serving_rows
+from stickytop.plans.schedule import run_scheduled_hour, run_scheduled_index
+from stickytop.streaming.topk import StreamTopK
 
-__all__ = ["HourlyResult", "hourly_step", "run_hour", "to_serving_rows"]
+__all__ = [
+    "HourlyResult",
+    "StreamTopK",
+    "hourly_step",
+    "run_backfill",
+    "run_hour",
+    "run_scheduled_hour",
+    "run_scheduled_index",
+    "to_serving_rows",
+]

@@ -173,3 +173,20 @@ def test_text_outputs_read_back_through_the_parsers(spark):
         (r.app_id, r.content, r.cnt, r.last_ts) for r in step.winners.collect()
     )
     assert {r.hour_ts for r in archive.collect()} == {ts}
+
+
+def test_run_hour_publishes_its_winners(spark):
+    from stickytop.plans.hourly import hourly_step
+    from stickytop.sources import parse_raw_lines
+
+    h = 1748822400
+    ts = dt.datetime.fromtimestamp(h, dt.timezone.utc).replace(tzinfo=None)
+    lines = spark.createDataFrame(
+        [(ts, "f", "a\tm\t4"), (ts, "f", 'a\tsay "hi"\t9'), (ts, "f", "a\tz\t1"), (ts, "f", "a\tw\t2")],
+        "hour_ts timestamp, file string, line string",
+    )
+    url = f"jdbc:derby:{scratch_path(spark, 'derby')};create=true"
+    run_hour(lines, None, h, scratch_path(spark, "hour-serving"), k=3, serving_url=url, serving_table="serving")
+    want = sorted(tuple(r) for r in hourly_step(parse_raw_lines(lines), None, h, k=3).serving().collect())
+    assert sorted(tuple(r) for r in read_jdbc(spark, url, "serving").collect()) == want
+    assert len(want) == 3
