@@ -7,6 +7,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stickytop.functions.time import HOUR
@@ -184,3 +186,36 @@ def test_churn_and_tenure_follow_the_history(spark, small_tables):
     }
     assert got_tenure == {k: (len(v), min(v), max(v)) for k, v in held.items()}
     hist.unpersist()
+
+
+# Random made-up hours: many names per hour so that pruning matters, small
+# incumbent counts, zeros, negatives and counts that cancel out.
+R_HOURS = 6
+R_NAMES = st.sampled_from(["a", "b", "c", "d", "e", "f", "g", "B"])
+R_RAW = st.lists(
+    st.tuples(st.integers(0, R_HOURS - 1), st.sampled_from(["x", "y"]), R_NAMES, st.integers(-3, 12)), max_size=40
+)
+R_STATE = st.lists(
+    st.tuples(
+        st.sampled_from(["x", "y"]),
+        R_NAMES,
+        st.integers(0, 20),
+        st.sampled_from([FIRST - 86400, FIRST - 3600, FIRST - 7200 + 1]),
+    ),
+    max_size=6,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(raw=R_RAW, state=R_STATE, k=st.integers(1, 3))
+def test_pruned_replay_matches_brute_force_on_random_hours(spark, raw, state, k):
+    last = FIRST + (R_HOURS - 1) * HOUR
+    raw_rows = [(FIRST + i * HOUR, app, name, cnt) for i, app, name, cnt in raw]
+    rows = [(dt.datetime.fromtimestamp(h, dt.timezone.utc).replace(tzinfo=None), a, n, c) for h, a, n, c in raw_rows]
+    raw_df = spark.createDataFrame(rows, "hour_ts timestamp, app_id string, content string, cnt long")
+    init_df = spark.createDataFrame(state, "app_id string, content string, cnt long, last_ts long")
+    got = sorted(
+        (r.h, r.app_id, r.content, r.cnt, r.last_ts, r.rank)
+        for r in snapshot_history(raw_df, init_df, FIRST, last, k, 86400).collect()
+    )
+    assert got == brute_force(raw_rows, state, FIRST, last, k, 86400)
