@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stickytop.llm import decontaminate, host_reputation, license_scan, quality_rules
+from stickytop.llm import decontaminate, host_reputation, license_scan, packing, quality_rules, wavelet
 from stickytop.llm.host_reputation import Rule
+from stickytop.llm.token_ids import tokenizer_path
+from stickytop.session import scratch_path
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -49,3 +51,15 @@ def quality_rule_report(spark: SparkSession, tables: str) -> DataFrame:
 def license_report(spark: SparkSession, tables: str) -> DataFrame:
     """License phrases and notices in every document."""
     return license_scan.scan_licenses(read(spark, tables, "documents"))
+
+
+def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents packed into sequences, with a checksum in place of the ids."""
+    packed = packing.pack_documents(read(spark, tables, "documents"), tokenizer_path())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents written to wavelet-matrix shards, and what the shards hold of each."""
+    shards = wavelet.write_shards(read(spark, tables, "documents"), tokenizer_path(), scratch_path(spark, "token-shards"))
+    return wavelet.read_shards(shards)
