@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stickytop.llm import decontaminate, host_reputation, license_scan, packing, quality_rules, wavelet
+from stickytop.llm import decontaminate, host_reputation, license_scan, packing, quality_cnn, quality_rules, toxicity, wavelet
 from stickytop.llm.host_reputation import Rule
 from stickytop.llm.token_ids import tokenizer_path
 from stickytop.session import scratch_path
@@ -63,3 +63,24 @@ def token_shards(spark: SparkSession, tables: str) -> DataFrame:
     """All documents written to wavelet-matrix shards, and what the shards hold of each."""
     shards = wavelet.write_shards(read(spark, tables, "documents"), tokenizer_path(), scratch_path(spark, "token-shards"))
     return wavelet.read_shards(shards)
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Documents whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability of good quality of every document, learned from three quarters of the labels."""
+    documents, held_out = read(spark, tables, "documents"), _held_out(4, 2)
+    network = quality_cnn.fit(documents, read(spark, tables, "labels").filter(~held_out))
+    scored = quality_cnn.score_documents(documents, network, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_cnn.THRESHOLD).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Probability that every document is toxic, learned from four fifths of the labels."""
+    documents, held_out = read(spark, tables, "documents"), _held_out(5, 0)
+    model = toxicity.fit(documents, read(spark, tables, "labels").filter(~held_out))
+    scored = toxicity.score_documents(documents, model, keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

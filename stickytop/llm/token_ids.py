@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import functools
 import os
-import struct
+
+import numpy as np
 
 #: Pieces remembered by a worker before it starts afresh.
 MAX_PIECES = 400_000
@@ -31,10 +32,25 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self._following: dict[str, bytes | None] = {}
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a space
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encoded]
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
+
+    def _ids_after_space(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece after a space; pieces have no space and no white space at their ends.
+
+        Many are encoded as one text and told apart by the ids that begin with a space.
+        """
+        result: list[bytes] = []
+        for at in range(0, len(pieces), 2000):
+            joined = self._ids(["".join(" " + p for p in pieces[at : at + 2000])])[0]
+            starts = 4 * np.flatnonzero(self._after_space[np.frombuffer(joined, "<u4")])
+            result += [joined[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(joined)], strict=True)]
+        return result
 
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self._following
@@ -45,7 +61,7 @@ class PieceEncoder:
         new = list(set().union(*cut) - known.keys())
         plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
         known.update(dict.fromkeys(new))
-        known.update(zip(plain, self._ids([" " + p for p in plain]), strict=True))
+        known.update(zip(plain, self._ids_after_space(plain), strict=True))
         result = []
         for text, first, ids, pieces in zip(texts, firsts, self._ids(firsts), cut, strict=True):
             rest = [known[p] for p in pieces]

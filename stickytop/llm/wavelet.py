@@ -184,7 +184,7 @@ def write_shards(documents: DataFrame, tokenizer: str, folder: str) -> DataFrame
         if encoded:
             yield close()
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     path = scratch_path(documents.sparkSession, "shard-list")
     ordered.mapInArrow(write, "part long, shard long, path string, tokens long").write.parquet(path)
     return documents.sparkSession.read.parquet(path)
