@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stickytop.llm import decontaminate, host_reputation, license_scan, packing, quality_cnn, quality_rules, toxicity, wavelet
+from stickytop.llm import decontaminate, host_reputation, license_scan, near_duplicates, ngram_trie, packing, quality_cnn, quality_rules, toxicity, wavelet
 from stickytop.llm.host_reputation import Rule
 from stickytop.llm.token_ids import tokenizer_path
 from stickytop.session import scratch_path
@@ -84,3 +84,15 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = toxicity.fit(documents, read(spark, tables, "labels").filter(~held_out))
     scored = toxicity.score_documents(documents, model, keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of documents that share 85 percent of their four-word shingles."""
+    return near_duplicates.near_duplicates(read(spark, tables, "documents"), size=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """log10 probability of every document, learned from six sevenths of them."""
+    documents, held_out = read(spark, tables, "documents"), _held_out(7, 2)
+    scored = ngram_trie.score_documents(documents, documents.filter(~held_out), keep=["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

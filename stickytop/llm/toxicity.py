@@ -25,8 +25,8 @@ DIMENSIONS = 8
 SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.5
 #: Labelled documents of each class to learn from, and the longest used, in characters.
-MAX_TRAINING = 4000
-MAX_TRAINING_CHARS = 8000
+MAX_TRAINING = 2000
+MAX_TRAINING_CHARS = 3000
 
 
 def _subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
