@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--serving-url")
     h.add_argument("--serving-table", default="metric_topk")
     h.add_argument("--format", default="parquet", choices=["parquet", "text"])
+    h.add_argument("--cold-start", action="store_true", help="begin without members if there is no previous snapshot")
 
     b = sub.add_parser("backfill", help="replay a range of hours, resuming after a stop")
     b.add_argument("--tables", required=True, help="folder with metric_lines and topk_state")
@@ -61,7 +62,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         from stickytop.plans.schedule import run_scheduled_hour
 
         out = run_scheduled_hour(
-            spark, args.raw, args.out, args.run_time, args.k, args.ttl, args.serving_url, args.serving_table, args.format
+            spark, args.raw, args.out, args.run_time, args.k, args.ttl, args.serving_url, args.serving_table, args.format,
+            cold_start=args.cold_start,
         )
         result = {"archive": out.archive, "snapshot": out.snapshot, "quarantine": out.quarantine}
     elif args.command == "backfill":

@@ -92,19 +92,19 @@ def hourly_anomalies(
 
 
 def seasonal_forecast(
-    raw: DataFrame, first_hour: int, last_hour: int, days: int = 7, horizon_hours: int = 24
+    raw: DataFrame, first_hour: int, last_hour: int, days: int | None = None, horizon_hours: int = 24
 ) -> DataFrame:
     """Forecast each app's next ``horizon_hours`` hourly totals.
 
-    The forecast is the median hourly total over the last ``days`` days of
-    history (silent hours count as 0), with the 10th and 90th percentiles as
+    The forecast is the median hourly total over the whole history, or its last
+    ``days`` days if given (silent hours count as 0), with the 10th and 90th percentiles as
     ``low`` and ``high``. Hourly totals are spiky and carry rare huge counts,
     so the median is a far better predictor in absolute error than means,
     hour-of-day means or the last day's values, which it beat on held-out days
-    of the metric history. Each app contributes at most 24 x ``days`` rows to
-    its percentile, whatever its volume.
+    of the metric history. Each app contributes one row per hour to its
+    percentile, whatever its volume.
     """
-    window_start = max(first_hour, last_hour - days * DAY + HOUR)
+    window_start = first_hour if days is None else max(first_hour, last_hour - days * DAY + HOUR)
     dense = dense_hourly_totals(raw, window_start, last_hour)
     bands = dense.groupBy("app_id").agg(F.percentile("total", [0.1, 0.5, 0.9]).alias("_p"))
     hours = F.explode(F.sequence(F.lit(last_hour + HOUR), F.lit(last_hour + horizon_hours * HOUR), F.lit(HOUR)))

@@ -26,7 +26,7 @@ def write_app_month(log: DataFrame, app: int, prefix: str, dest: str, files: int
     month = filter_date_prefix(log, prefix)
     write_tsv(project_log(filter_app(month, app)), dest, EXTRACT_COLUMNS, files=files)
     quarantine = f"{dest.rstrip('/')}-quarantine"
-    write_tsv(quarantine_app_ids(month), quarantine, list(log.columns), files=1)
+    write_tsv(quarantine_app_ids(month), quarantine, list(log.columns))
     return dest, quarantine
 
 
@@ -37,9 +37,13 @@ def read_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
 
 
 def write_month_by_app(log: DataFrame, prefix: str, dest: str) -> str:
-    """Write one month of every application, one folder ``app_num=<n>`` per app."""
+    """Write one month of every application, one folder ``app_num=<n>`` per app.
+
+    An application's rows are brought together first, so that each folder gets
+    one file, or several for a very large application."""
     rows = month_by_app(log, prefix)
-    rows.select("app_num", tsv_line(EXTRACT_COLUMNS)).write.mode("overwrite").partitionBy("app_num").text(dest)
+    lines = rows.select("app_num", tsv_line(EXTRACT_COLUMNS)).hint("rebalance", "app_num")
+    lines.write.mode("overwrite").partitionBy("app_num").text(dest)
     return dest
 
 

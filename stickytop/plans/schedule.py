@@ -29,17 +29,25 @@ def raw_hour_lines(spark: SparkSession, raw_source: str, hours: RunHours, layout
     return read_hourly_text(spark, os.path.join(raw_source, hours.label("input", layout)))
 
 
-def previous_snapshot(spark: SparkSession, out_root: str, hours: RunHours, fmt: str = "parquet") -> DataFrame | None:
-    """The snapshot the previous run wrote, or None when there is none (cold start)."""
+def previous_snapshot(
+    spark: SparkSession, out_root: str, hours: RunHours, fmt: str = "parquet", cold_start: bool = False
+) -> DataFrame | None:
+    """The snapshot the previous run wrote.
+
+    A missing one is an error, because going on would forget every current
+    member; with ``cold_start`` the run begins from nothing instead.
+    """
     folder = hour_folder(f"{out_root.rstrip('/')}/snapshot", hours.state_hour)
     try:
         if fmt == "text":
             return read_hourly_text(spark, f"{folder}/*").select("hour_ts", "line")
         return spark.read.parquet(folder)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        if cold_start:
             return None
-        raise
+        raise FileNotFoundError(f"no snapshot in {folder}; run the hour before, or ask for a cold start") from err
 
 
 def run_scheduled_hour(
@@ -53,11 +61,12 @@ def run_scheduled_hour(
     serving_table: str = "metric_topk",
     fmt: str = "parquet",
     layout: str = "yyyyMMddHH",
+    cold_start: bool = False,
 ) -> HourOutputs:
     """Run the hour a launcher started at ``run_time`` processes, chaining state."""
     hours = resolve_run_hours(run_time)
     lines = raw_hour_lines(spark, raw_source, hours, layout)
-    state = previous_snapshot(spark, out_root, hours, fmt)
+    state = previous_snapshot(spark, out_root, hours, fmt, cold_start)
     return run_hour(
         lines, state, hours.input_hour, out_root, k, ttl, serving_url, serving_table, fmt=fmt
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from stickytop.cli import main
 from stickytop.plans.hourly import hourly_step
 from stickytop.session import scratch_path
@@ -33,7 +35,7 @@ def test_scheduled_hours_chain_state(spark):
     write_text_hours(raw_root)
     for h in HOURS:
         run_time = dt.datetime.fromtimestamp(h + 3600 + 600, dt.timezone.utc).isoformat()
-        main(["hourly", "--raw", raw_root, "--out", out, "--run-time", run_time, "--k", "2", "--format", "text"], spark)
+        main(["hourly", "--raw", raw_root, "--out", out, "--run-time", run_time, "--k", "2", "--format", "text", *["--cold-start"] * (h == HOURS[0])], spark)
     state = None
     for i, h in enumerate(HOURS):
         ts = dt.datetime.fromtimestamp(h, dt.timezone.utc).replace(tzinfo=None)
@@ -50,11 +52,20 @@ def test_scheduled_hours_chain_state(spark):
     assert got == want
 
 
+def test_a_skipped_hour_is_an_error(spark):
+    raw_root, out = scratch_path(spark, "raw-text"), scratch_path(spark, "scheduled")
+    write_text_hours(raw_root)
+    times = [dt.datetime.fromtimestamp(h + 4200, dt.timezone.utc).isoformat() for h in HOURS]
+    main(["hourly", "--raw", raw_root, "--out", out, "--run-time", times[0], "--cold-start"], spark)
+    with pytest.raises(FileNotFoundError, match="cold start"):
+        main(["hourly", "--raw", raw_root, "--out", out, "--run-time", times[2]], spark)
+
+
 def test_scheduled_index_routes_by_processed_month(spark):
     raw_root, out = scratch_path(spark, "raw-text"), scratch_path(spark, "scheduled")
     write_text_hours(raw_root)
     run_time = dt.datetime.fromtimestamp(HOURS[0] + 3600 + 600, dt.timezone.utc).isoformat()
-    main(["hourly", "--raw", raw_root, "--out", out, "--run-time", run_time, "--format", "text"], spark)
+    main(["hourly", "--raw", raw_root, "--out", out, "--run-time", run_time, "--format", "text", "--cold-start"], spark)
     store = scratch_path(spark, "store")
     main(["index", "--archive", f"{out}/archive", "--store", store, "--run-time", run_time], spark)
     docs = read_store(spark, store)
