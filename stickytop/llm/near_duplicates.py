@@ -11,8 +11,9 @@ is verified only if it shares as many as the smaller of its two choices asks.
 Groups of thousands of near copies would have millions of pairs. Each class is
 therefore first compared with one central class of its postings; classes joined
 by that need no comparison with each other, and only pairs between different
-components are enumerated afterwards. Links between all different texts are
-found or implied.
+components are enumerated afterwards. Most of those are ruled out while they are
+joined, by bitmaps of the two sets: bits that differ are shingles that differ.
+Links between all different texts are found or implied.
 """
 
 from __future__ import annotations
@@ -164,6 +165,12 @@ def _prefix(percent: int) -> Column:
     return F.array_min(F.transform(F.sequence(F.lit(1), most.cast("int")), lambda k: F.struct(cost(k).alias("cost"), k.alias("shared"), (usual + k).cast("int").alias("length"))))
 
 
+def _bitmap(half: int) -> Column:
+    """64 bits, each the parity of the tokens that fall on it; half 0 and 1 take different tokens."""
+    bit = lambda t: F.when(t.bitwiseAND(64) == 64 * half, F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))).otherwise(0)
+    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+
+
 def link_classes(documents: DataFrame, total: int, size: int, percent: int) -> DataFrame:
     """(node, component) of the classes that have links; ``total`` is the number of shingles."""
     groups = max(1, -(-total // GROUP_SHINGLES), documents.sparkSession.sparkContext.defaultParallelism)
@@ -174,7 +181,7 @@ def link_classes(documents: DataFrame, total: int, size: int, percent: int) -> D
     chosen = sets.withColumn("prefix", _prefix(percent))
     common = F.size("tokens") / F.col("n")
     postings = _store(
-        chosen.select("class", "n", common.alias("common"), F.col("prefix.shared").alias("asked"), F.explode(F.slice("tokens", F.lit(1), F.col("prefix.length"))).alias("token")),
+        chosen.select("class", "n", F.size("tokens").alias("listed"), common.alias("common"), _bitmap(0).alias("low_bits"), _bitmap(1).alias("high_bits"), F.col("prefix.shared").alias("asked"), F.explode(F.slice("tokens", F.lit(1), F.col("prefix.length"))).alias("token")),
         "prefixes",
     )
 
@@ -188,10 +195,11 @@ def link_classes(documents: DataFrame, total: int, size: int, percent: int) -> D
     placed = _store(placed, "placed-prefixes")
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high").select("token")
     open_ = _store(placed.join(mixed, "token", "left_semi"), "open-prefixes")
-    left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("class", "n", "asked", "component", "common"))) for s in "ab")
-    # Shared shingles are at most the common ones of either side.
-    most = F.least(F.col("common_a") * F.col("n_a"), F.col("common_b") * F.col("n_b")) + 0.001
-    possible = (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
+    left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("class", "n", "asked", "component", "listed", "low_bits", "high_bits"))) for s in "ab")
+    # Shared shingles are at most the listed ones of either side, and each bit that differs takes one from the two lists.
+    differ = sum(F.bit_count(F.col(f"{half}_a").bitwiseXOR(F.col(f"{half}_b"))) for half in ("low_bits", "high_bits"))
+    twice = F.least(2 * F.col("listed_a"), 2 * F.col("listed_b"), F.col("listed_a") + F.col("listed_b") - differ)
+    possible = (100 + percent) * twice >= 2 * percent * (F.col("n_a") + F.col("n_b"))
     pairs = left.join(right, (left.token == right.token) & (F.col("class_a") < F.col("class_b")) & (F.col("component_a") != F.col("component_b")) & possible)
     counted = pairs.groupBy(F.col("class_a").alias("a"), F.col("class_b").alias("b")).agg(F.count(F.lit(1)).alias("found"), F.min(F.least("asked_a", "asked_b")).alias("asked"))
     rest = _store(_verified(counted.filter("found >= asked").select("a", "b"), sets, percent), "other-links")
