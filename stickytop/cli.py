@@ -31,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--ttl", type=int, default=TTL_SECONDS)
     h.add_argument("--serving-url")
     h.add_argument("--serving-table", default="metric_topk")
+    h.add_argument("--serving-property", action="append", default=[], metavar="KEY=VALUE", help="connection property, such as user or driver")
     h.add_argument("--format", default="parquet", choices=["parquet", "text"])
     h.add_argument("--cold-start", action="store_true", help="begin without members if there is no previous snapshot")
 
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
 
         out = run_scheduled_hour(
             spark, args.raw, args.out, args.run_time, args.k, args.ttl, args.serving_url, args.serving_table, args.format,
-            cold_start=args.cold_start,
+            cold_start=args.cold_start, serving_properties=dict(p.split("=", 1) for p in args.serving_property),
         )
         result = {"archive": out.archive, "snapshot": out.snapshot, "quarantine": out.quarantine}
     elif args.command == "backfill":

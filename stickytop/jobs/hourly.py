@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stickytop.config import DEFAULT_K, TTL_SECONDS
 from stickytop.jobs.schedule import RUN_TIME, STEP_HOUR
@@ -12,13 +11,15 @@ from stickytop.operators.merge import expire_state
 from stickytop.operators.quality import rejection_counts, topk_coverage
 from stickytop.plans.hourly import HourlyResult, hourly_step, run_hour
 from stickytop.session import scratch_path
-from stickytop.sinks.files import read_hours
+from stickytop.sinks.files import read_hours, write_hour
 from stickytop.sources import (
     parse_archive_lines,
     parse_daily_log,
     parse_raw_lines,
     parse_snapshot_lines,
+    quarantine_archive_lines,
     quarantine_raw_lines,
+    quarantine_snapshot_lines,
     read_table,
     resolve_run_hours,
     scan_hour,
@@ -44,8 +45,16 @@ def step(spark: SparkSession, tables: str, now: int = STEP_HOUR, k: int = DEFAUL
     return hourly_step(hour_raw_rows(spark, tables, now), snapshot_rows(spark, tables), now, k, ttl)
 
 
+def keep_rejects(rejects: DataFrame, name: str) -> str:
+    """Store refused lines beside a parser's valid rows and return their folder."""
+    path = scratch_path(rejects.sparkSession, name)
+    rejects.write.parquet(path)
+    return path
+
+
 def parse_raw_lines_job(spark: SparkSession, tables: str) -> DataFrame:
-    """All valid raw metric rows: hour_ts, app_id, content, cnt."""
+    """All valid raw metric rows: hour_ts, app_id, content, cnt; refused lines are stored apart."""
+    keep_rejects(quarantine_raw_lines(read_table(spark, tables, "metric_lines")), "refused-raw-lines")
     return raw_rows(spark, tables)
 
 
@@ -55,7 +64,8 @@ def quarantine_raw_lines_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_snapshot_lines_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed rows of the stored top-K snapshot."""
+    """Typed rows of the stored top-K snapshot; refused lines are stored apart."""
+    keep_rejects(quarantine_snapshot_lines(read_table(spark, tables, "topk_state")), "refused-snapshot-lines")
     return snapshot_rows(spark, tables)
 
 
@@ -65,7 +75,8 @@ def expire_state_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_archive_lines_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed rows of the hourly archive files."""
+    """Typed rows of the hourly archive files; refused lines are stored apart."""
+    keep_rejects(quarantine_archive_lines(read_table(spark, tables, "archive_lines")), "refused-archive-lines")
     return parse_archive_lines(read_table(spark, tables, "archive_lines"))
 
 
@@ -86,8 +97,10 @@ def hourly_merge_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hourly_archive_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The archive output of the step."""
-    return step(spark, tables).archive
+    """Write the step's archive and return it, read back."""
+    root = scratch_path(spark, "hourly-archive")
+    write_hour(step(spark, tables).archive, root, STEP_HOUR)
+    return read_hours(spark, root).drop("hour_ts")
 
 
 def hourly_serving_rows_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,10 +137,6 @@ def k_shrink_step_job(spark: SparkSession, tables: str) -> DataFrame:
     return step(spark, tables, k=1).winners
 
 
-def with_hour(df: DataFrame, hour: int) -> DataFrame:
-    return df.withColumn("hour_ts", F.timestamp_seconds(F.lit(hour)))
-
-
 def quarantine_reason_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """Refused raw lines per filed hour and reason: a monitor of the raw feed."""
     return rejection_counts(quarantine_raw_lines(read_table(spark, tables, "metric_lines")))

@@ -19,9 +19,8 @@ def extract_app_month(log: DataFrame, app: int, prefix: str) -> DataFrame:
 
 
 def write_app_month(log: DataFrame, app: int, prefix: str, dest: str, files: int = EXTRACT_FILES) -> tuple[str, str]:
-    """Write the extract as 4-field TSV in ``files`` files (rows are dealt round
-    robin, so every file gets rows once there are enough of them; Spark writes
-    no file for an empty partition). Non-numeric app ids of the month go to
+    """Write the extract as 4-field TSV in exactly ``files`` files; some are
+    empty if there are fewer rows. Non-numeric app ids of the month go to
     ``<dest>-quarantine``. Returns both paths."""
     month = filter_date_prefix(log, prefix)
     write_tsv(project_log(filter_app(month, app)), dest, EXTRACT_COLUMNS, files=files)

@@ -21,12 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stickytop.config import DEFAULT_K, TTL_SECONDS
+from stickytop.config import DEFAULT_K, JDBC_BATCH, TTL_SECONDS
 from stickytop.functions.time import format_epoch
 from stickytop.operators.merge import expire_state, filter_positive, merge_hour
 from stickytop.operators.topk import sticky_top_k
 from stickytop.sinks.files import write_hour
-from stickytop.sinks.jdbc import publish_table
+from stickytop.sinks.jdbc import ServingLimits, publish_with_rejects
 from stickytop.sources.hours import scan_hour
 from stickytop.sources.raw import parse_raw_lines, quarantine_raw_lines
 from stickytop.sources.snapshot import parse_snapshot_lines
@@ -112,6 +112,9 @@ def run_hour(
     tz: str = "UTC",
     snapshot_files: int | None = None,
     fmt: str = "parquet",
+    serving_properties: dict[str, str] | None = None,
+    serving_batch: int = JDBC_BATCH,
+    serving_limits: ServingLimits | None = None,
 ) -> HourOutputs:
     """Run one scheduled hour end to end and write every output, keyed by hour.
 
@@ -125,7 +128,9 @@ def run_hour(
     snapshot are tab-separated lines (``app_id, content, cnt, last_ts,
     insert_ts, mark`` and ``app_id, content, cnt, last_ts, update_ts``), the
     layout the archive and snapshot parsers read. When ``serving_url`` is
-    given, the winners replace the contents of the serving table.
+    given, the winners replace the contents of the serving table; those too long
+    for its columns go to ``<serving_table>_rejects``. ``serving_properties`` are
+    connection properties such as user, password and driver.
     """
     hour_lines = scan_hour(raw_lines, now)
     raw = parse_raw_lines(hour_lines)
@@ -154,7 +159,10 @@ def run_hour(
                 serving_table=None,
             )
         if serving_url is not None:
-            publish_table(result.serving(tz), serving_url, serving_table)
+            rejects = f"{serving_table}_rejects"
+            publish_with_rejects(
+                result.serving(tz), serving_url, serving_table, rejects, serving_batch, serving_properties, serving_limits
+            )
             paths.serving_table = serving_table
     finally:
         merged.unpersist()

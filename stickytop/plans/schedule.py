@@ -62,13 +62,14 @@ def run_scheduled_hour(
     fmt: str = "parquet",
     layout: str = "yyyyMMddHH",
     cold_start: bool = False,
+    serving_properties: dict[str, str] | None = None,
 ) -> HourOutputs:
     """Run the hour a launcher started at ``run_time`` processes, chaining state."""
     hours = resolve_run_hours(run_time)
     lines = raw_hour_lines(spark, raw_source, hours, layout)
     state = previous_snapshot(spark, out_root, hours, fmt, cold_start)
     return run_hour(
-        lines, state, hours.input_hour, out_root, k, ttl, serving_url, serving_table, fmt=fmt
+        lines, state, hours.input_hour, out_root, k, ttl, serving_url, serving_table, fmt=fmt, serving_properties=serving_properties
     )
 
 

@@ -8,7 +8,7 @@ import glob
 import os
 
 
-from stickytop.operators.documents import validate_documents
+from stickytop.operators.documents import parse_documents, validate_documents
 from stickytop.plans.extract import EXTRACT_COLUMNS, read_tsv, write_app_month
 from stickytop.plans.hourly import run_hour
 from stickytop.plans.indexing import index_archive
@@ -90,6 +90,16 @@ def test_rejects_are_diverted_before_publishing(spark):
     assert read_jdbc(spark, url, "serving_rejects").count() == 1
 
 
+def test_hourly_run_diverts_names_too_long_for_the_serving_table(spark):
+    url = f"jdbc:derby:{scratch_path(spark, 'derby')};create=true"
+    hour = 1748822400
+    filed = dt.datetime.fromtimestamp(hour, dt.timezone.utc).replace(tzinfo=None)
+    lines = spark.createDataFrame([(filed, "f", f"a\t{n}\t1") for n in ("short", "x" * 300)], "hour_ts timestamp, file string, line string")
+    run_hour(lines, None, hour, scratch_path(spark, "long-name"), serving_url=url, serving_table="serving")
+    assert [r.content for r in read_jdbc(spark, url, "serving").collect()] == ["short"]
+    assert [r.content for r in read_jdbc(spark, url, "serving_rejects").collect()] == ["x" * 300]
+
+
 def test_extract_writes_exactly_five_files(spark):
     lines = [
         "2016-12-01\t4407\t0\t97189\t1525066380\t0",
@@ -102,7 +112,7 @@ def test_extract_writes_exactly_five_files(spark):
     log = parse_daily_log(spark.createDataFrame([(l,) for l in lines], "line string"))
     dest = scratch_path(spark, "extract-test")
     _, quarantine = write_app_month(log, 4407, "2017-12", dest)
-    assert len(glob.glob(os.path.join(dest, "part-*"))) <= 5
+    assert len(glob.glob(os.path.join(dest, "part-*"))) == 5
     got = sorted(tuple(r) for r in read_tsv(spark, dest, EXTRACT_COLUMNS).collect())
     assert got == [("2017-12-01", "4407", "10", "20"), ("2017-12-02", "04407", "11", "21")]
     assert spark.read.text(quarantine).count() == 1
@@ -190,3 +200,12 @@ def test_run_hour_publishes_its_winners(spark):
     want = sorted(tuple(r) for r in hourly_step(parse_raw_lines(lines), None, h, k=3).serving().collect())
     assert sorted(tuple(r) for r in read_jdbc(spark, url, "serving").collect()) == want
     assert len(want) == 3
+
+
+def test_text_after_a_json_body_makes_it_invalid(spark):
+    body = '{"appId": "a", "content": "m", "count": 1, "lastTimestamp": 2, "insertTimestamp": 3, "mark": 0}'
+    odd = [f"{body} junk", f"{body}, 0", f"{body}], [{body}", f"[{body}]", "", "5", None]
+    rows = [("whole", "i", "t", f" {body}\n")] + [(f"odd {i}", "i", "t", text) for i, text in enumerate(odd)]
+    docs = spark.createDataFrame(rows, "doc_id string, index_name string, doc_type string, source string")
+    assert {r.doc_id: r.reason for r in validate_documents(docs).collect()} == {f"odd {i}": "json" for i in range(len(odd))}
+    assert [r.doc_id for r in parse_documents(docs).where("content = 'm'").collect()] == ["whole"]
