@@ -166,22 +166,24 @@ def _prefix(percent: int) -> Column:
 
 
 def _bitmap(half: int) -> Column:
-    """64 bits, each the parity of the tokens that fall on it; half 0 and 1 take different tokens."""
-    bit = lambda t: F.when(t.bitwiseAND(64) == 64 * half, F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))).otherwise(0)
-    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+    """64 bits, each the parity of a set's tokens that fall on it; half 0 and 1 take different tokens."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("token").bitwiseAND(63).cast("int"))
+    return F.bit_xor(F.when(F.col("token").bitwiseAND(64) == 64 * half, bit).otherwise(0))
 
 
 def link_classes(documents: DataFrame, total: int, size: int, percent: int) -> DataFrame:
     """(node, component) of the classes that have links; ``total`` is the number of shingles."""
     groups = max(1, -(-total // GROUP_SHINGLES), documents.sparkSession.sparkContext.defaultParallelism)
-    listed = _shared_shingles(documents, size, groups).groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared"))
+    listed = _shared_shingles(documents, size, groups).groupBy("class", "n").agg(
+        F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared"), _bitmap(0).alias("low_bits"), _bitmap(1).alias("high_bits")
+    )
     # A class is linked only if enough of its shingles occur elsewhere.
     listed = listed.filter(100 * F.size("shared") >= percent * F.col("n"))
-    sets = _store(listed.select("class", "n", F.col("shared.token").alias("tokens"), F.col("shared.df").alias("dfs")), "shingle-sets")
+    sets = _store(listed.select("class", "n", F.col("shared.token").alias("tokens"), F.col("shared.df").alias("dfs"), "low_bits", "high_bits"), "shingle-sets")
     chosen = sets.withColumn("prefix", _prefix(percent))
     common = F.size("tokens") / F.col("n")
     postings = _store(
-        chosen.select("class", "n", F.size("tokens").alias("listed"), common.alias("common"), _bitmap(0).alias("low_bits"), _bitmap(1).alias("high_bits"), F.col("prefix.shared").alias("asked"), F.explode(F.slice("tokens", F.lit(1), F.col("prefix.length"))).alias("token")),
+        chosen.select("class", "n", F.size("tokens").alias("listed"), common.alias("common"), "low_bits", "high_bits", F.col("prefix.shared").alias("asked"), F.explode(F.slice("tokens", F.lit(1), F.col("prefix.length"))).alias("token")),
         "prefixes",
     )
 
