@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 
 #: Pieces remembered by a worker before it starts afresh.
-MAX_PIECES = 400_000
+MAX_PIECES = 800_000
+#: A word of Latin letters and what follows it, which begins with an ASCII sign
+#: or digit. The tokenizer always cuts there.
+_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([\\x00-@\\[-`{-\\x7f].*)", re.DOTALL)
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -32,6 +36,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self._following: dict[str, bytes | None] = {}
+        self._endings: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self._after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a space
@@ -52,19 +57,32 @@ class PieceEncoder:
             result += [joined[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(joined)], strict=True)]
         return result
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces; a word with signs after it shares those of the bare word."""
+        known, endings = self._following, self._endings
+        cut = [m for m in map(_WORD.fullmatch, (p for p in pieces if not p.isalpha())) if m]
+        split = {m[0] for m in cut}
+        whole = [p for p in pieces if p not in split]
+        whole += {m[1] for m in cut if m[1] not in known}
+        known.update(zip(whole, self._ids_after_space(whole), strict=True))
+        new = list({m[2] for m in cut if m[2] not in endings})
+        endings.update(zip(new, self._ids(new), strict=True))
+        known.update((m[0], known[m[1]] + endings[m[2]]) for m in cut)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self._following
-        if len(known) > MAX_PIECES:
+        if len(known) + len(self._endings) > MAX_PIECES:
             known.clear()
+            self._endings.clear()
         cut = [t.split(" ") for t in texts]
         firsts = [pieces.pop(0) for pieces in cut]
-        new = list(set().union(*cut) - known.keys())
+        new = [p for p in set().union(*cut) if p not in known]
         plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
         known.update(dict.fromkeys(new))
-        known.update(zip(plain, self._ids_after_space(plain), strict=True))
+        self._learn(plain)
         result = []
         for text, first, ids, pieces in zip(texts, firsts, self._ids(firsts), cut, strict=True):
-            rest = [known[p] for p in pieces]
+            rest = list(map(known.__getitem__, pieces))
             if None in rest or (rest and (not first or first[-1].isspace())):
                 # White space next to a space: those pieces belong together.
                 result.append(b"".join(self._ids(_whole_pieces(text))))
