@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
@@ -90,3 +91,12 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
     assert packing.pack_documents(empty, tokenizer_path()).collect() == []
     assert wavelet.read_shards(wavelet.write_shards(empty, tokenizer_path(), scratch_path(spark, "none"))).collect() == []
+
+
+def test_odd_mixtures_have_the_ids_of_whole_texts():
+    """Made-up mixtures of letters, marks, signs and white space, where pieces may be cut wrongly."""
+    parts = ["a", "B", "é", "ß", "'s", "'", "'ll", ".", " ", "  ", "\n", "\t", "1", "²", "漢", "ɐ", "ʰ", "_", "🙂", " w", "the", "́", "`", "{", "["]
+    rng = random.Random(5)
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(5000)]
+    whole = Tokenizer.from_file(tokenizer_path()).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in PieceEncoder(tokenizer_path()).encode(texts)] == [e.ids for e in whole]
