@@ -40,6 +40,14 @@ GROUP_SHINGLES = 4_000_000
 #: Shingles are compared by hashes of this many bits.
 TOKEN_BITS = 48
 
+#: Documents looked at to find frequent shingles, whose postings are spread.
+#: The sample decides where postings are sorted, never which links are found.
+FREQUENCY_SAMPLE = 4096
+#: Texts of the sample that a frequent shingle occurs in, at least.
+FREQUENT_IN_SAMPLE = 16
+#: Most shingles treated as frequent, to bound what every task receives.
+MAX_FREQUENT = 100_000
+
 
 def shingle_sets(texts: list[bytes | None], size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Different shingle hashes of each text, and a 64-bit signature of each set.
@@ -69,8 +77,44 @@ def _numbers(planes: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(width, len(planes) // width).T.copy().view(kind).ravel()
 
 
-def _shared_shingles(documents: DataFrame, size: int, groups: int) -> DataFrame:
-    """(class, n, token, df) of every shingle that occurs in at least two classes."""
+def _frequent_shingles(documents: DataFrame, size: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that a good part of all different texts share, in order, and in how many about.
+
+    Each occurs in more than one class for certain. Which ones a sample misses
+    makes no difference to the links.
+    """
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in slices(column_bytes(batch, "text")):
+                sets, signatures = shingle_sets(texts, size)
+                shifted = [(s >> np.uint64(64 - TOKEN_BITS)).view(np.int64) for s in sets]
+                yield pa.RecordBatch.from_pydict({"class": signatures.view(np.int64), "tokens": pa.array(shifted, pa.list_(pa.int64()))})
+
+    sampled = documents.select("text").sample(min(1.0, FREQUENCY_SAMPLE / max(rows, 1)), seed=1)
+    texts = sampled.mapInArrow(tokens, "class long, tokens array<long>").dropDuplicates(["class"])
+    counts = texts.select(F.explode("tokens").alias("token")).groupBy("token").count().filter(F.col("count") >= FREQUENT_IN_SAMPLE)
+    found = sorted((r.token, r["count"]) for r in counts.orderBy(F.desc("count"), "token").limit(MAX_FREQUENT).collect())
+    scale = max(1, rows // FREQUENCY_SAMPLE)
+    return np.array([t for t, _ in found], np.uint64), np.array([c * scale for _, c in found], np.int64)
+
+
+def _places(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which tokens are frequent, and the place of each in the ordered frequent ones."""
+    if not len(frequent):
+        return np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int64)
+    place = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
+    return frequent[place] == tokens, place
+
+
+def _shared_shingles(documents: DataFrame, size: int, groups: int, frequent: np.ndarray, about: np.ndarray) -> DataFrame:
+    """(class, n, token, df) of every shingle that occurs in at least two classes.
+
+    Postings are dealt to groups by ranges of shingles and counted there. Those
+    of ``frequent`` shingles, which could fill a group alone, are dealt by class
+    instead and take their ``about`` as df: any order of shingles that all
+    classes agree on finds the same links.
+    """
     width = np.uint64(-(-(1 << TOKEN_BITS) // groups))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,11 +130,17 @@ def _shared_shingles(documents: DataFrame, size: int, groups: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(chosen), dtype=np.uint32), sizes)
                 order = np.argsort(tokens)
                 tokens, owner = tokens[order], owner[order]
-                cuts = np.searchsorted(tokens, np.arange(1, groups, dtype=np.uint64) * width).tolist()
-                ends = list(zip([0, *cuts], [*cuts, len(tokens)], strict=True))
+                part = (tokens // width).astype(np.int64)
+                often, _ = _places(tokens, frequent)
+                if often.any():
+                    part[often] = groups + (signatures[chosen][owner[often]] % np.uint64(groups)).astype(np.int64)
+                    order = np.argsort(part, kind="stable")
+                    part, tokens, owner = part[order], tokens[order], owner[order]
+                starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+                ends = list(zip(starts, [*starts[1:], len(tokens)], strict=True))
                 steps = [np.diff(tokens[a:b], prepend=np.uint64(0)) for a, b in ends]
-                classes = [signatures[chosen].tobytes()] * groups
-                columns = [range(groups), [_planes(s) for s in steps], [_planes(owner[a:b]) for a, b in ends], classes, [sizes.tobytes()] * groups]
+                classes = [signatures[chosen].tobytes()] * len(ends)
+                columns = [part[starts].tolist(), [_planes(s) for s in steps], [_planes(owner[a:b]) for a, b in ends], classes, [sizes.tobytes()] * len(ends)]
                 yield pa.RecordBatch.from_pydict(dict(zip(("part", "tokens", "owners", "classes", "sizes"), map(list, columns), strict=True)), schema)
 
     schema = pa.schema([("part", pa.int64())] + [(n, pa.binary()) for n in ("tokens", "owners", "classes", "sizes")])
@@ -108,7 +158,7 @@ def _shared_shingles(documents: DataFrame, size: int, groups: int) -> DataFrame:
         token, cls, n = token[order], cls[order], n[order]
         again = np.zeros(len(token) + 1, bool)
         again[1:-1] = token[1:] == token[:-1]
-        twice = again[1:] | again[:-1]
+        twice = again[1:] | again[:-1] | _places(token, frequent)[0]
         token, cls, n = token[twice], cls[twice], n[twice]
         order = np.lexsort((cls, token))  # copies in different batches repeat a class's shingles
         token, cls, n = token[order], cls[order], n[order]
@@ -116,7 +166,8 @@ def _shared_shingles(documents: DataFrame, size: int, groups: int) -> DataFrame:
         fresh[1:] = (token[1:] != token[:-1]) | (cls[1:] != cls[:-1])
         token, cls, n = token[fresh], cls[fresh], n[fresh]
         _, which, count = np.unique(token, return_inverse=True, return_counts=True)
-        df = count[which]
+        often, place = _places(token, frequent)
+        df = np.where(often, about[place], count[which]) if len(about) else count[which]
         keep = df > 1
         return pa.table({"class": cls[keep].view(np.int64), "n": n[keep].astype(np.int64), "token": token[keep].view(np.int64), "df": df[keep]})
 
@@ -171,10 +222,10 @@ def _bitmap(half: int) -> Column:
     return F.bit_xor(F.when(F.col("token").bitwiseAND(64) == 64 * half, bit).otherwise(0))
 
 
-def link_classes(documents: DataFrame, total: int, size: int, percent: int) -> DataFrame:
-    """(node, component) of the classes that have links; ``total`` is the number of shingles."""
+def link_classes(documents: DataFrame, rows: int, total: int, size: int, percent: int) -> DataFrame:
+    """(node, component) of the classes that have links, given the number of documents and of all their shingles."""
     groups = max(1, -(-total // GROUP_SHINGLES), documents.sparkSession.sparkContext.defaultParallelism)
-    listed = _shared_shingles(documents, size, groups).groupBy("class", "n").agg(
+    listed = _shared_shingles(documents, size, groups, *_frequent_shingles(documents, size, rows)).groupBy("class", "n").agg(
         F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared"), _bitmap(0).alias("low_bits"), _bitmap(1).alias("high_bits")
     )
     # A class is linked only if enough of its shingles occur elsewhere.
@@ -222,8 +273,8 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE, percent: int = SI
 
     fields = [StructField("n_shingles", LongType()), StructField("class", LongType())]
     rows = _store(with_text_columns(documents, measure, fields, keep=["doc_id"]), "document-classes")
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    linked = link_classes(documents, total, size, percent)
+    count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    linked = link_classes(documents, count, total, size, percent)
     full = rows.filter("n_shingles > 0")
     classes = full.groupBy("class").agg(F.min("doc_id").alias("smallest"))
     placed = _store(classes.join(linked, F.col("class") == F.col("node"), "left").select("class", "smallest", F.coalesce("component", "class").alias("component")), "classes")
