@@ -42,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--last", required=True, help="last hour, UTC")
     b.add_argument("--k", type=int, default=DEFAULT_K)
     b.add_argument("--ttl", type=int, default=TTL_SECONDS)
-    b.add_argument("--chunk-hours", type=int, default=168)
+    b.add_argument("--chunk-hours", type=int, default=24)
+    b.add_argument("--rerun-from", help="hour with corrected input, UTC: do it and all later hours again")
 
     i = sub.add_parser("index", help="load a processed archive hour into its monthly index")
     i.add_argument("--archive", required=True, help="root of hour=yyyyMMddHH archive text folders")
@@ -81,6 +82,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
             args.k,
             args.ttl,
             args.chunk_hours,
+            rerun_from=hour_floor_epoch(args.rerun_from) if args.rerun_from else None,
         )
         result = {"snapshot": paths.snapshot, "archive": paths.archive}
     elif args.command == "index":

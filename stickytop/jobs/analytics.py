@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stickytop.jobs.documents import stored_docs
 from stickytop.jobs.hourly import hour_raw_rows, raw_rows, snapshot_rows
 from stickytop.jobs.schedule import REPLAY_FIRST_HOUR, REPLAY_LAST_HOUR, STEP_HOUR
-from stickytop.config import TTL_SECONDS
+from stickytop.config import DEFAULT_K, TTL_SECONDS
 from stickytop.operators import aggregates as agg
-from stickytop.operators import approx, timeseries
+from stickytop.operators import approx, audit, timeseries
+from stickytop.operators.documents import parse_documents
 from stickytop.operators.joins import hour_totals, join_state
 from stickytop.operators.merge import expire_state
-from stickytop.sources import parse_archive_lines, read_table
+from stickytop.sources import parse_archive_lines, parse_snapshot_lines, read_table
 
 
 def hourly_metric_totals_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,3 +144,16 @@ def archive_latest_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     """The most recently archived count of every application and metric."""
     archive = parse_archive_lines(read_table(spark, tables, "archive_lines"))
     return agg.latest_archived(archive).select("app_id", "content", "cnt", "last_ts", "insert_ts", "mark")
+
+
+def archive_snapshot_consistency_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored snapshots checked against the archives of the same hours."""
+    archive = parse_archive_lines(read_table(spark, tables, "archive_lines"))
+    lines = read_table(spark, tables, "snapshot_lines").select("hour_ts", "line").union(read_table(spark, tables, "topk_state").select("hour_ts", "line"))
+    return audit.snapshot_consistency(archive, parse_snapshot_lines(lines), DEFAULT_K)
+
+
+def metric_history_totals_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly totals per application and metric from indexed documents and archives."""
+    archive = parse_archive_lines(read_table(spark, tables, "archive_lines"))
+    return audit.history_totals(parse_documents(stored_docs(spark, tables)), archive)

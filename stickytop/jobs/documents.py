@@ -51,7 +51,7 @@ def index_archive_hour_job(spark: SparkSession, tables: str) -> DataFrame:
 def index_archive_backfill_job(spark: SparkSession, tables: str) -> DataFrame:
     """Load every archived hour into the monthly index of its processed hour."""
     store = scratch_path(spark, "index")
-    index_archive(read_table(spark, tables, "archive_lines"), store, INDEX_PREFIX, DOC_TYPE)
+    index_archive(read_table(spark, tables, "archive_lines"), store, INDEX_PREFIX, DOC_TYPE, quarantine=f"{store}-quarantine")
     return _read_back_documents(spark, store)
 
 
@@ -67,7 +67,7 @@ def load_index_documents_job(spark: SparkSession, tables: str) -> DataFrame:
     path = scratch_path(spark, "export")
     store = scratch_path(spark, "store")
     export_documents(stored_docs(spark, tables), EXPORT_INDEX, EXPORT_DOC_TYPE, path)
-    write_documents(load_documents(spark, path, LOAD_INDEX, EXPORT_DOC_TYPE), store, skip_existing_ids=False)
+    write_documents(load_documents(spark, path, LOAD_INDEX, EXPORT_DOC_TYPE), store)
     return read_store(spark, store).where(F.col("index_name") == LOAD_INDEX).select("index_name", "doc_type", "source")
 
 

@@ -2,50 +2,43 @@
 
 An archive hour's rows become one JSON document each in ``<prefix>-yyyyMM``,
 chosen by the processed hour (not by last-seen time). Collections are copied
-either directly, store to store, or through a CRLF-terminated export file.
+directly from store to store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stickytop.config import DOC_TYPE, INDEX_PREFIX
 from stickytop.operators.documents import archive_documents, new_id
-from stickytop.sinks.documents import export_documents, load_documents, write_documents
-from stickytop.sources.archive import classify_archive_lines, quarantine_archive_lines
-
-
-def archive_lines_to_documents(lines: DataFrame, prefix: str = INDEX_PREFIX, doc_type: str = DOC_TYPE) -> DataFrame:
-    """Documents (with their fields as columns) for every valid archive line."""
-    return archive_documents(_with_source_line(lines), prefix, doc_type)
-
-
-def _with_source_line(lines: DataFrame) -> DataFrame:
-    """Parsed archive rows that keep ``file`` and ``line`` for stable document ids."""
-    return (
-        classify_archive_lines(lines)
-        .where(F.col("reason").isNull())
-        .select("hour_ts", "file", "line", "app_id", "content", "cnt", "last_ts", "insert_ts", "mark")
-    )
+from stickytop.sinks.documents import write_documents
+from stickytop.sources.archive import parse_archive_lines, quarantine_archive_lines
 
 
 def index_archive(
-    lines: DataFrame, store: str, prefix: str = INDEX_PREFIX, doc_type: str = DOC_TYPE, quarantine: str | None = None
-) -> DataFrame:
-    """Append one document per valid archive line to its monthly index.
-
-    Lines with malformed numbers are written to ``quarantine`` when given.
-    Returns the documents that were offered to the store.
+    lines: DataFrame,
+    store: str,
+    prefix: str = INDEX_PREFIX,
+    doc_type: str = DOC_TYPE,
+    quarantine: str | None = None,
+    batch: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
+    """Store one document per valid archive line in its monthly index.
+
+    Each archive hour is a batch of its own, replaced when the hour is indexed
+    again; name one ``batch`` for all lines to replace it even if no line is
+    valid any more. Lines with malformed numbers are written to ``quarantine``
+    when given. ``fmt`` and ``options`` choose a search connector.
     """
-    docs = archive_documents(_with_source_line(lines), prefix, doc_type)
-    write_documents(docs, store)
+    write_documents(archive_documents(parse_archive_lines(lines), prefix, doc_type), store, batch, fmt, options)
     if quarantine is not None:
         quarantine_archive_lines(lines).write.mode("append").parquet(quarantine)
-    return docs
 
 
-def migrate(docs: DataFrame, store: str, suffix: str = "-copy") -> DataFrame:
+def migrate(docs: DataFrame, store: str, suffix: str = "-copy", fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Copy every collection to ``<index><suffix>`` with the same type and bodies.
 
     Reads and writes in one job with no file in between; the source is only read.
@@ -53,15 +46,4 @@ def migrate(docs: DataFrame, store: str, suffix: str = "-copy") -> DataFrame:
     copies = docs.select(
         F.concat("index_name", F.lit(suffix)).alias("index_name"), "doc_type", new_id().alias("doc_id"), "source"
     )
-    write_documents(copies, store, skip_existing_ids=False)
-    return copies
-
-
-def migrate_via_file(
-    spark: SparkSession, docs: DataFrame, index: str, doc_type: str, path: str, store: str, target_index: str
-) -> DataFrame:
-    """Export one collection to ``path`` and bulk-load that file into ``target_index``."""
-    export_documents(docs, index, doc_type, path)
-    loaded = load_documents(spark, path, target_index, doc_type)
-    write_documents(loaded, store, skip_existing_ids=False)
-    return loaded
+    write_documents(copies, store, fmt=fmt, options=options)

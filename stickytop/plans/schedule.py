@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stickytop.config import DEFAULT_K, DOC_TYPE, INDEX_PREFIX, TTL_SECONDS
 from stickytop.plans.hourly import HourOutputs, run_hour
 from stickytop.plans.indexing import index_archive
-from stickytop.sinks.files import hour_folder
+from stickytop.sinks.files import hour_folder, hour_label
 from stickytop.sources.hours import RunHours, resolve_run_hours, scan_hour
 from stickytop.sources.tables import read_hourly_text
 
@@ -80,9 +80,12 @@ def run_scheduled_index(
     run_time: str | int | _dt.datetime,
     prefix: str = INDEX_PREFIX,
     doc_type: str = DOC_TYPE,
-) -> DataFrame:
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> None:
     """Load the archive hour a run at ``run_time`` processed into its monthly index."""
     hours = resolve_run_hours(run_time)
     folder = hour_folder(archive_root, hours.input_hour)
     lines = read_hourly_text(spark, f"{folder}/*")
-    return index_archive(lines.withColumn("hour_ts", F.timestamp_seconds(F.lit(hours.input_hour))), store, prefix, doc_type)
+    filed = lines.withColumn("hour_ts", F.timestamp_seconds(F.lit(hours.input_hour)))
+    index_archive(filed, store, prefix, doc_type, batch=hour_label(hours.input_hour), fmt=fmt, options=options)

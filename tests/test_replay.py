@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stickytop.functions.time import HOUR
 from stickytop.operators.replay import latest_nonempty_step, snapshot_history, upsert_serving
-from stickytop.plans.backfill import read_snapshot_hour, run_backfill
+from stickytop.plans.backfill import BackfillPaths, read_snapshot_hour, run_backfill
 from stickytop.plans.hourly import hourly_step
 from stickytop.session import scratch_path
 from stickytop.sources import parse_raw_lines, parse_snapshot_lines, read_table
@@ -139,6 +139,26 @@ def test_backfill_resumes_without_redoing_or_skipping(spark):
     assert final.count() > 0
 
 
+def test_a_corrected_hour_replaces_itself_and_later_hours(spark):
+    lines, snap_lines = synthetic_lines(spark), synthetic_snapshot(spark)
+    corrected = HOURS[9]
+    incomplete = lines.where(F.unix_seconds("hour_ts") != corrected)
+    stored = lambda paths: [sorted(spark.read.parquet(p).drop("hour").collect()) for p in (paths.snapshot, paths.archive)]
+    run = lambda rows, out, **more: run_backfill(rows, snap_lines, HOURS[0], HOURS[-1], out, k=2, chunk_hours=7, **more)
+    out = scratch_path(spark, "bf-corrected")
+    run(incomplete, out)
+    before = stored(run(lines, out))
+    assert before == stored(run(incomplete, scratch_path(spark, "bf-incomplete")))
+    after = stored(run(lines, out, rerun_from=corrected))
+    assert after == stored(run(lines, scratch_path(spark, "bf-complete")))
+    assert before != after
+    # Rows taken away again leave no trace, also where an hour becomes empty.
+    few = lines.where(F.unix_seconds("hour_ts") < HOURS[3])
+    run_backfill(few, None, HOURS[0], HOURS[-1], out, k=2, ttl=3600, chunk_hours=7, rerun_from=HOURS[0])
+    fresh = run_backfill(few, None, HOURS[0], HOURS[-1], scratch_path(spark, "bf-few"), k=2, ttl=3600, chunk_hours=7)
+    assert stored(BackfillPaths(out)) == stored(fresh)
+
+
 def test_upserting_every_step_equals_latest_nonempty_step(spark):
     lines, snap_lines = synthetic_lines(spark), synthetic_snapshot(spark)
     raw = parse_raw_lines(lines)

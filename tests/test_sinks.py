@@ -45,7 +45,7 @@ def test_load_keeps_every_line_once(spark):
     assert loaded.count() == 2500
     assert loaded.select("doc_id").distinct().count() == 2500
     store = scratch_path(spark, "load-store")
-    write_documents(loaded, store, skip_existing_ids=False)
+    write_documents(loaded, store)
     assert read_store(spark, store).count() == 2500
 
 
@@ -66,6 +66,19 @@ def test_reindexing_an_hour_adds_nothing(spark):
     assert validate_documents(stored).count() == 0
 
 
+def test_an_hour_rewritten_under_other_file_names_replaces_its_documents(spark):
+    hour, other = dt.datetime(2025, 6, 1, 23), dt.datetime(2025, 5, 31, 23)
+    line = "a\tm\t3\t1748818800\t1748818800\t0"
+    lines = lambda *rows: spark.createDataFrame(rows, "hour_ts timestamp, file string, line string")
+    store = scratch_path(spark, "index-rerun")
+    index_archive(lines((hour, "part-a", line), (hour, "part-b", line), (other, "part-a", line)), store)
+    assert read_store(spark, store).count() == 3
+    index_archive(lines((hour, "part-c", line), (hour, "part-d", line)), store)
+    assert read_store(spark, store).count() == 3
+    index_archive(lines((hour, "part-e", "cut short")), store, batch="2025060123")
+    assert [r.index_name for r in read_store(spark, store).collect()] == ["metric-202505"]
+
+
 def serving_rows(spark, rows):
     return spark.createDataFrame(rows, "app_id string, content string, cnt long, last_time string, m_time string")
 
@@ -143,24 +156,6 @@ def test_extract_fills_five_files_when_rows_allow(spark):
     assert read_tsv(spark, dest, EXTRACT_COLUMNS).count() == 28
 
 
-def test_repeated_lines_are_numbered_across_ranges(spark, monkeypatch):
-    import stickytop.operators.documents as documents
-
-    monkeypatch.setattr(documents, "COPY_RANGE", 3)
-    hour = dt.datetime(2025, 6, 1, 23)
-    rows = [(hour, "part-0", "a", "m", 3, 1748818800, 1748818800, 0)] * 7 + [
-        (hour, "part-0", "a", "n", 1, 1748818800, 1748818800, 0)
-    ]
-    archive = spark.createDataFrame(
-        rows,
-        "hour_ts timestamp, file string, app_id string, content string, cnt long, last_ts long, insert_ts long, mark int",
-    )
-    first = sorted(r.doc_id for r in documents.archive_documents(archive, "metric", "metric").collect())
-    again = sorted(r.doc_id for r in documents.archive_documents(archive, "metric", "metric").collect())
-    assert len(first) == 8 and len(set(first)) == 8
-    assert first == again
-
-
 def test_text_outputs_read_back_through_the_parsers(spark):
     from stickytop.plans.hourly import hourly_step
     from stickytop.sources import parse_archive_lines, parse_raw_lines, parse_snapshot_lines, read_hourly_text

@@ -7,6 +7,7 @@ arrive. Results must equal the same computation done in one batch.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from stickytop.operators.events import events_as_raw_rows
 from stickytop.operators.replay import snapshot_history
+from stickytop.plans.backfill import last_completed_hour, read_snapshots
 from stickytop.session import scratch_path
 from stickytop.sources import parse_snapshot_lines, read_table
 from stickytop.streaming.counts import COUNT_KEYS, dedup_hourly_counts, hourly_counts
-from stickytop.streaming.filing import read_filed_lines, start_filing
+from stickytop.streaming.filing import read_filed_lines, start_filing, start_setting_aside
 from stickytop.streaming.sinks import BatchLog, read_latest, run_until_drained
 from stickytop.streaming.sources import file_stream
 from stickytop.streaming.topk import StreamTopK
@@ -114,6 +116,38 @@ def test_stream_top_k_equals_replay_across_restart(spark, events, small_tables):
     assert got == want
 
 
+def test_a_point_days_late_corrects_the_stepped_hours(spark):
+    point = "event_id long, app_id string, metric string, value long, event_ts timestamp, ingest_ts timestamp, host string"
+    at = lambda hours: dt.datetime.fromtimestamp(FIRST + hours * 3600, dt.timezone.utc).replace(tzinfo=None)
+    on_time = [(i, "a", f"m{i % 5}", i, at(i), at(i), "h") for i in range(150)]
+    late = [(900, "a", "late", 999, at(0), at(122), "h"), (901, "a", "m1", 7, at(150), at(150), "h")]
+    last = FIRST + 150 * 3600
+    runner = StreamTopK(spark, scratch_path(spark, "late-points"), FIRST, last, None, k=2, settle=0, chunk_hours=200)
+    runner(spark.createDataFrame(on_time, point), 0)
+    assert last_completed_hour(spark, runner.paths) == FIRST + 148 * 3600
+    for _ in range(2):  # a repeated batch changes nothing
+        runner(spark.createDataFrame(late, point), 1)
+    runner.drain()
+    whole = snapshot_history(events_as_raw_rows(spark.createDataFrame(on_time + late, point)), None, FIRST, last, k=2)
+    columns = ["h", "app_id", "content", "cnt", "last_ts"]
+    stored = sorted(read_snapshots(spark, runner.paths).select(columns).collect())
+    assert stored == sorted(whole.select(columns).collect())
+    assert any(r.content == "late" for r in stored)
+
+
+def test_names_with_line_breaks_stay_one_row(spark):
+    when = dt.datetime(2025, 6, 2, 5)
+    rows = [(1, "a", "plain", 1, when, when, "h"), (2, "a", "two\nlines", 2, when, when, "h"), (3, "a", "cr\rname", 3, when, when, "h")]
+    inbox, root = scratch_path(spark, "inbox"), scratch_path(spark, "line-breaks")
+    schema = "event_id long, app_id string, metric string, value long, event_ts timestamp, ingest_ts timestamp, host string"
+    spark.createDataFrame(rows, schema).write.parquet(inbox)
+    run_until_drained(start_filing(file_stream(spark, inbox), f"{root}/out", f"{root}/ckpt"))
+    run_until_drained(start_setting_aside(file_stream(spark, inbox), f"{root}/aside", f"{root}/aside-ckpt"))
+    assert [r.line for r in read_filed_lines(spark, f"{root}/out").collect()] == ["a\tplain\t1"]
+    found = {(r.hour_ts, r.line) for r in read_filed_lines(spark, f"{root}/out", f"{root}/aside").collect()}
+    assert found == {(when, f"a\t{name}\t{n}") for name, n in (("plain", 1), ("two\nlines", 2), ("cr\rname", 3))}
+
+
 def test_archive_indexing_survives_restart_and_replays(spark, small_tables):
     from stickytop.sinks.documents import read_store
     from stickytop.sources import parse_archive_lines
@@ -141,8 +175,6 @@ def test_batch_log_replays_overwrite_and_latest_wins(spark):
     root = scratch_path(spark, "batch-log")
     log = BatchLog(root)
     schema = "window_start timestamp, app_id string, metric string, points long"
-    import datetime as dt
-
     t = dt.datetime(2025, 6, 2)
     log(spark.createDataFrame([(t, "a", "m", 1), (t, "a", None, 2)], schema), 0)
     log(spark.createDataFrame([(t, "a", "m", 1), (t, "a", None, 2)], schema), 0)  # replayed batch
