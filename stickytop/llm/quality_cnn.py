@@ -23,7 +23,7 @@ WIDTH = 6
 STEP = 128
 HIDDEN = 16
 THRESHOLD = 0.7
-#: Labelled documents of each class to learn from, and the longest used, in characters.
+#: Labelled documents of each class to learn from, and the most characters used of each.
 MAX_TRAINING = 1500
 MAX_TRAINING_CHARS = 3000
 

@@ -13,20 +13,23 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from stickytop.llm.columns import unused_name, with_text_columns
 from stickytop.llm.words import PUNCTUATION, hash_ranges, mix, split_words
+from stickytop.session import scratch_path
 
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.5
-#: Labelled documents of each class to learn from, and the longest used, in characters.
+#: Labelled documents of each class to learn from, and the most characters used of each.
 MAX_TRAINING = 2000
 MAX_TRAINING_CHARS = 3000
+#: Passages taken from a text longer than that.
+EXCERPTS = 4
 
 
 def _subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,16 +125,31 @@ def train(texts: list[bytes | None], labels: np.ndarray, steps: int = 700, batch
     return ToxicityModel(np.where(seen, embedding @ softmax, 0).astype(np.float32), float(bias))
 
 
+def _excerpt(longest: int) -> Column:
+    """The text, or passages from all over a longer one with ``longest`` characters together."""
+    size, part = F.length("text"), longest // EXCERPTS
+    room = F.floor(size / EXCERPTS) - part + 1
+    starts = [F.floor(size / EXCERPTS) * k + F.pmod(F.xxhash64("doc_id", F.lit(k)), room) + 1 for k in range(EXCERPTS)]
+    pieces = [F.substring("text", start.cast("int"), F.lit(part)) for start in starts]
+    return F.when(size <= longest, F.col("text")).otherwise(F.concat_ws("\n", *pieces))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, each: int, longest: int) -> tuple[list[bytes], np.ndarray]:
-    """Texts and labels of up to ``each`` documents per class, chosen by a hash of their id."""
+    """Texts and labels of up to ``each`` documents per class, chosen by a hash of their id from all that have a text.
+
+    Of texts over ``longest`` characters, passages of that length together are taken.
+    """
     known = labels.filter(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("label")).distinct()
+    full = documents.filter(F.length("text") > 0)
+    path = scratch_path(documents.sparkSession, "labelled-ids")
+    known.join(full.select("doc_id"), "doc_id", "left_semi").write.parquet(path)
+    usable = documents.sparkSession.read.parquet(path)
     order = F.xxhash64("doc_id")
-    chosen = [known.filter(F.col("label") == k).orderBy(order, "doc_id").limit(2 * each) for k in (0, 1)]
-    texts = documents.filter(F.length("text").between(1, longest)).select("doc_id", "text")
-    rows = []
-    for part in chosen:  # bounded by ``each`` texts of ``longest`` characters
-        rows += texts.join(F.broadcast(part), "doc_id").orderBy(order, "doc_id", "text").limit(each).select("text", "label").collect()
-    return [r[0].encode() for r in rows], np.array([r[1] for r in rows], np.int64)
+    none, some = (usable.filter(F.col("label") == k).orderBy(order, "doc_id").limit(each) for k in (0, 1))
+    texts = full.join(F.broadcast(none.union(some)), "doc_id").select("doc_id", "label", _excerpt(longest).alias("text"))
+    # One text for each id, so that the rows are bounded by twice ``each``.
+    rows = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).orderBy("label", order, "doc_id").collect()
+    return [r["text"].encode() for r in rows], np.array([r["label"] for r in rows], np.int64)
 
 
 def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
