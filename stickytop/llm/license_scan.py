@@ -5,7 +5,9 @@ the templates. Pairs that lie at the same distance from their place in a
 template are on one diagonal; a phrase stands in the text where its diagonal
 has a vote for every pair. Long notices may have words added or left out,
 which moves the rest to a neighbouring diagonal, so neighbouring diagonals are
-merged before their share of the template is judged.
+merged into spans. Each place of the template counts once in a span, however
+often its words are repeated there, and every pair with a version number must
+be found: other versions are other licenses.
 
 Only DataFrame functions are used; the templates are a small fixed table.
 """
@@ -26,6 +28,7 @@ PHRASES = {
 #: Wording of common notices, recognised also when some words differ.
 NOTICES = {
     "gnu general public license version 3": "gpl-3.0",
+    "gnu general public license v3": "gpl-3.0",
     "licensed under the apache license version 2 0": "apache-2.0",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
@@ -42,16 +45,18 @@ _WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _template_pairs(documents: DataFrame) -> DataFrame:
-    """Each pair of neighbouring template words with its place and length in pairs."""
+    """Each pair of neighbouring template words with its place, the template's length in pairs and bits of the places with numbers."""
     rows = []
     for exact, texts in ((True, PHRASES), (False, NOTICES)):
         for text, label in texts.items():
             words = text.split()
-            rows += [(len(rows), text, exact, label, len(words) - 1, i, a, b) for i, (a, b) in enumerate(zip(words, words[1:], strict=False))]
+            pairs = list(enumerate(zip(words, words[1:], strict=False)))
+            numbers = sum(1 << i for i, pair in pairs if any(c.isdigit() for c in "".join(pair)))
+            rows += [(text, exact, label, len(pairs), numbers, i, a, b) for i, (a, b) in pairs]
     table = documents.sparkSession.createDataFrame(
-        [r[1:] for r in rows], "template string, exact boolean, label string, pairs int, place int, one string, two string"
+        rows, "template string, exact boolean, label string, pairs int, numbers long, place int, one string, two string"
     )
-    return table.select("template", "exact", "label", "pairs", "place", F.xxhash64("one", "two").alias("pair"))
+    return table.select("template", "exact", "label", "pairs", "numbers", "place", F.xxhash64("one", "two").alias("pair"))
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -74,17 +79,19 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     ).select("row", "doc_id", "n_words", F.coalesce("at", F.lit(0)).alias("at"), F.xxhash64("both.one", "both.two").alias("pair"))
     votes = places.join(F.broadcast(_template_pairs(documents)), "pair", "left").filter("template is not null or at = 0")
 
-    diagonals = votes.groupBy("row", "doc_id", "n_words", "template", "exact", "label", "pairs", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.count("place").alias("votes")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))
+    diagonals = votes.groupBy("row", "doc_id", "n_words", "template", "exact", "label", "pairs", "numbers", (F.col("at") - F.col("place")).alias("start")).agg(
+        F.bit_or(bit).alias("places")
     )
     ordered = Window.partitionBy("row", "template").orderBy("start")
     apart = F.col("exact") | (F.col("start") - F.lag("start").over(ordered) > MAX_SHIFT)
     merged = diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("apart").over(ordered))
-    spans = merged.groupBy("row", "doc_id", "n_words", "template", "exact", "label", "pairs", "span").agg(
-        F.when(F.col("template").isNotNull(), F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0))).alias("share"), F.min("start").alias("start")
+    spans = merged.groupBy("row", "doc_id", "n_words", "template", "exact", "label", "pairs", "numbers", "span").agg(
+        F.bit_or("places").alias("places"), F.min("start").alias("start")
     )
+    spans = spans.withColumn("share", F.bit_count("places") / F.col("pairs"))
     base = F.col("exact") & (F.col("share") >= 1)
-    found = base | (~F.col("exact") & (F.col("share") >= MIN_SHARE))
+    found = base | (~F.col("exact") & (F.col("share") >= MIN_SHARE) & (F.col("places").bitwiseAND(F.col("numbers")) == F.col("numbers")))
     joined = lambda flag: F.array_join(F.array_sort(F.collect_set(F.when(flag, F.col("label")))), ",")
     return (
         spans.groupBy("row", "doc_id", "n_words")

@@ -41,5 +41,21 @@ def test_notices_with_words_added_or_left_out(spark):
     assert all(r.n_base == 0 and r.first_word is None for r in got)
 
 
+def test_versions_must_match_and_repeats_count_once(spark):
+    texts = {
+        "2.0 " * 6: "",
+        "4.0 " * 5: "",
+        "GNU General Public License version 2": "gpl",
+        "GNU General Public License, version 3": "gpl,gpl-3.0",
+        "GNU General Public License v3": "gpl,gpl-3.0",
+        "Licensed under the Apache License, Version 1.1": "apache",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+        "Licensed under CC BY-NC 3.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+    }
+    got = scan_licenses(spark.createDataFrame(document_rows(list(texts)), DOCUMENT_SCHEMA)).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(texts.values())
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], DOCUMENT_SCHEMA)).collect() == []
