@@ -31,7 +31,9 @@ MIN_GROUP = 200
 MEASURES = {"symbol_share": 0.05, "word_length": 0.35, "dup_line_share": 0.05}
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-STATISTICS = [StructField(n, LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+STATISTICS = [StructField(n, LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")]
+#: Columns of the report: all but the number of lines with a word.
+REPORTED = [f.name for f in STATISTICS[:-1]]
 
 
 def _sum_between(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -56,7 +58,8 @@ def text_statistics(texts: list[bytes | None]) -> list[np.ndarray]:
     line_text = np.searchsorted(words.text_ends, line_ends)
     salt = mix(np.arange(1, n + 1, dtype=np.uint64))
     _, firsts = np.unique(hash_ranges(data, line_starts, line_ends) ^ salt[line_text], return_index=True)
-    n_dup_lines = np.bincount(line_text, minlength=n) - np.bincount(line_text[firsts], minlength=n)
+    n_lines = np.bincount(line_text, minlength=n)
+    n_dup_lines = n_lines - np.bincount(line_text[firsts], minlength=n)
 
     at = windows_inside(words, WINDOW)
     text_of = words.text_of_word()
@@ -71,7 +74,7 @@ def text_statistics(texts: list[bytes | None]) -> list[np.ndarray]:
         steps[repeated] += 1
         np.subtract.at(steps, repeated + WINDOW, 1)
         n_repeat = np.bincount(text_of[np.cumsum(steps[:-1]) > 0], minlength=n)
-    return [words.counts, word_chars, n_symbols, n_dup_lines, n_repeat.astype(np.int64)]
+    return [words.counts, word_chars, n_symbols, n_dup_lines, n_repeat.astype(np.int64), n_lines]
 
 
 def base_failed(prefix: str = "") -> Column:
@@ -85,7 +88,7 @@ def _measures(prefix: str = "") -> dict[str, Column]:
     return {
         "symbol_share": F.col(f"{prefix}n_symbols") / words,
         "word_length": F.col(f"{prefix}word_chars") / words,
-        "dup_line_share": F.col(f"{prefix}n_dup_lines") / words,
+        "dup_line_share": F.col(f"{prefix}n_dup_lines") / F.greatest(F.col(f"{prefix}n_lines"), F.lit(1)),
     }
 
 
@@ -143,7 +146,7 @@ def quality_report(documents: DataFrame) -> DataFrame:
     """One row per document with its statistics, base_failed and kept."""
     statistics = document_statistics(documents)
     judged = judge(statistics, learn_thresholds(statistics))
-    return judged.select("doc_id", *(f.name for f in STATISTICS), base_failed().alias("base_failed"), "kept")
+    return judged.select("doc_id", *REPORTED, base_failed().alias("base_failed"), "kept")
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:

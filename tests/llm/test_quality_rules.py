@@ -18,7 +18,7 @@ def plain_statistics(text: str | None) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if find(line)]
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
     repeated = {i + k for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for k in range(8)}
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), len(lines)
 
 
 def test_statistics_match_a_plain_count():
@@ -41,6 +41,15 @@ def test_outliers_of_a_group_are_refused(spark):
     assert [report[i].base_failed for i in (0, 300, 305, 307)] == [False, False, True, True]
 
 
+def test_texts_of_repeated_lines_are_refused(spark):
+    line = lambda i, k: " ".join(f"w{(i * 31 + k * 7 + j * j) % 997}" for j in range(7))
+    clean = ["\n".join(line(i, k) for k in range(9)) for i in range(300)]
+    # Six of nine lines are copies, in an order that repeats no eight words.
+    repeating = "\n".join(line(5, k) for k in (0, 0, 1, 0, 2, 1, 1, 2, 2))
+    report = quality_rules.quality_report(spark.createDataFrame(document_rows([*clean, repeating]), DOCUMENT_SCHEMA)).collect()
+    assert {r.doc_id for r in report if not r.kept and not r.base_failed} == {300}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
     assert quality_rules.quality_report(empty).collect() == []
