@@ -24,7 +24,7 @@ WINDOW = 8
 
 #: A measure is refused beyond the upper quartile plus this many spreads.
 SPREADS = 4.0
-#: Groups of fewer documents use the sketch of their language.
+#: Groups of fewer documents use the sketch of their language, and languages of fewer that of all.
 MIN_GROUP = 200
 #: Measures with the least spread assumed for each, so that groups in which
 #: nearly all documents agree don't refuse small differences.
@@ -112,10 +112,10 @@ def learn_thresholds(statistics: DataFrame) -> DataFrame:
         return groups.groupBy(*(F.col(b).alias(f"{tag}_{b}") for b in by)).agg(F.sum("n").alias(f"{tag}_n"), *sketches)
 
     per_lang = merged(["lang"], "wide")
-    chosen = groups.join(per_lang, F.col("lang").eqNullSafe(F.col("wide_lang")))
+    chosen = groups.join(per_lang, F.col("lang").eqNullSafe(F.col("wide_lang"))).crossJoin(F.broadcast(merged([], "all")))
 
     def limit(name: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"wide_{name}"))
+        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).when(F.col("wide_n") >= MIN_GROUP, F.col(f"wide_{name}")).otherwise(F.col(f"all_{name}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         return high + SPREADS * F.greatest(high - low, F.lit(least))
 

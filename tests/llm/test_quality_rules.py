@@ -50,6 +50,15 @@ def test_texts_of_repeated_lines_are_refused(spark):
     assert {r.doc_id for r in report if not r.kept and not r.base_failed} == {300}
 
 
+def test_rare_languages_are_judged_by_all_documents(spark):
+    clean = [" ".join(f"wo{(i * 7 + k * k) % 997}" for k in range(60)) for i in range(300)]
+    noisy = " ".join(w + "###" for w in clean[0].split())
+    rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(clean)]
+    rows += [(300, noisy, "xx", "web", 0), (301, clean[1], "xy", "web", 0), (302, noisy, None, None, 0), (303, clean[2], None, "web", 0)]
+    kept = quality_rules.keep_good_documents(spark.createDataFrame(rows, DOCUMENT_SCHEMA))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(300), 301, 303]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
     assert quality_rules.quality_report(empty).collect() == []
