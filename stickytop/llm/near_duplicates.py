@@ -18,7 +18,7 @@ Links between all different texts are found or implied.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from stickytop.llm.columns import join_by_size, with_text_columns
+from stickytop.llm.columns import join_by_size, unused_name, with_text_columns
 from stickytop.llm.words import WHITESPACE, column_bytes, mix, slices, split_words, window_hashes, windows_inside
 from stickytop.session import scratch_path
 
@@ -259,32 +259,60 @@ def link_classes(documents: DataFrame, rows: int, total: int, size: int, percent
     return components(links.union(rest)) if rest.limit(1).count() else joined
 
 
-def near_duplicates(documents: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id.
-
-    component_id is the smallest doc_id that can be reached by links between
-    documents whose sets have ``percent`` of their union in common. Documents
-    without words are linked with nothing.
-    """
+def _measure(size: int) -> Callable[[list[bytes | None]], list[np.ndarray]]:
+    """Computes the number of shingles and the class of each text."""
 
     def measure(texts):
         sets, signatures = shingle_sets(texts, size)
-        return np.array([len(s) for s in sets], np.int64), signatures.view(np.int64)
+        return [np.array([len(s) for s in sets], np.int64), signatures.view(np.int64)]
+
+    return measure
 
+
+def _classified(documents: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, n_shingles, class) of every document, and (class, smallest, component) of every class with words."""
     fields = [StructField("n_shingles", LongType()), StructField("class", LongType())]
-    rows = _store(with_text_columns(documents, measure, fields, keep=["doc_id"]), "document-classes")
+    rows = _store(with_text_columns(documents, _measure(size), fields, keep=["doc_id"]), "document-classes")
     count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     linked = link_classes(documents, count, total, size, percent)
-    full = rows.filter("n_shingles > 0")
-    classes = full.groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    placed = _store(classes.join(linked, F.col("class") == F.col("node"), "left").select("class", "smallest", F.coalesce("component", "class").alias("component")), "classes")
+    classes = rows.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("smallest"))
+    placed = classes.join(linked, F.col("class") == F.col("node"), "left").select("class", "smallest", F.coalesce("component", "class").alias("component"))
+    return rows, _store(placed, "classes")
+
+
+def near_duplicates(documents: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id.
+
+    component_id is the smallest doc_id that can be reached by links between
+    documents whose sets have ``percent`` of their union in common. Documents
+    without words are linked with nothing.
+    """
+    rows, placed = _classified(documents, size, percent)
     ids = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
     found = placed.join(ids, "component").select("class", "component_id")
-    joined = full.join(found, "class").select("doc_id", "n_shingles", "component_id")
+    joined = rows.filter("n_shingles > 0").join(found, "class").select("doc_id", "n_shingles", "component_id")
     return joined.union(rows.filter("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each component, unchanged; rows with one doc_id stay or go together."""
-    copies = _store(near_duplicates(documents).filter("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
-    return join_by_size(documents, copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    """One document of each component, with the smallest doc_id, unchanged; all documents without words stay.
+
+    Documents whose id is their own are chosen by it. Only where an id is null
+    or repeated are texts looked at again, to find the rows of the chosen text
+    and keep one of them.
+    """
+    rows, placed = _classified(documents, SHINGLE, SIMILARITY_PERCENT)
+    best = F.min(F.struct(F.col("smallest").isNull().alias("unnamed"), "smallest", "class"))
+    chosen = _store(placed.groupBy("component").agg(best.alias("best")).select(F.col("best.smallest").alias("chosen_id"), F.col("best.class").alias("chosen_class")), "chosen")
+    repeated = _store(rows.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("repeated_id")), "repeated-ids")
+    copies = rows.filter("n_shingles > 0").join(chosen, (F.col("class") == F.col("chosen_class")) & (F.col("doc_id") == F.col("chosen_id")), "left_anti")
+    left_out = _store(copies.select(F.col("doc_id").alias("copy")).union(repeated).filter("copy is not null").distinct(), "copies")
+    single = join_by_size(documents.filter("doc_id is not null"), left_out, F.col("doc_id") == F.col("copy"), "left_anti")
+    if not repeated.limit(1).count():
+        return single
+    unclear = join_by_size(documents, repeated, F.col("doc_id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    size, kind = unused_name(documents, "n_shingles"), unused_name(documents, "class")
+    measured = with_text_columns(unclear, _measure(SHINGLE), [StructField(size, LongType()), StructField(kind, LongType())])
+    same = (F.col(kind) == F.col("chosen_class")) & F.col("doc_id").eqNullSafe(F.col("chosen_id"))
+    one = join_by_size(measured.filter(F.col(size) > 0), chosen, same, "left_semi").dropDuplicates([kind])
+    return single.union(one.select(*documents.columns)).union(measured.filter(F.col(size) == 0).select(*documents.columns))
