@@ -25,6 +25,59 @@ MAX_BAD_SHARE = 0.5
 #: Standard deviations from the posterior mean to its lower bound.
 BOUND = 2.0
 
+#: Second labels under which countries register domains.
+_COUNTRY_SUFFIXES = {
+    "ar": "com edu gob gov net org",
+    "at": "ac co gv or",
+    "au": "asn com edu gov id net org",
+    "bd": "ac com edu gov net org",
+    "br": "art blog com edu eco gov ind jus leg mil net org tv",
+    "cn": "ac com edu gov net org",
+    "co": "com edu gov net org",
+    "eg": "com edu gov net org",
+    "es": "com edu gob nom org",
+    "gr": "com edu gov net org",
+    "hk": "com edu gov idv net org",
+    "id": "ac co desa go my or sch web",
+    "il": "ac co gov k12 muni net org",
+    "in": "ac co edu firm gen gov ind net nic org res",
+    "jp": "ac ad co ed go gr lg ne or",
+    "ke": "ac co go ne or sc",
+    "kr": "ac co go ne or pe re",
+    "mx": "com edu gob net org",
+    "my": "com edu gov net org",
+    "ng": "com edu gov net org",
+    "nz": "ac co geek gen govt iwi kiwi maori net org school",
+    "pe": "com edu gob net org",
+    "ph": "com edu gov net org",
+    "pk": "com edu gov net org",
+    "pl": "com edu gov info net org waw",
+    "pt": "com edu gov org",
+    "sa": "com edu gov net org",
+    "sg": "com edu gov net org",
+    "th": "ac co go in or",
+    "tr": "bel com edu gen gov k12 net org web",
+    "tw": "com edu gov idv net org",
+    "ua": "com edu gov in kiev net org",
+    "uk": "ac co gov ltd me net nhs org plc police sch",
+    "ve": "co com edu gob net org",
+    "vn": "ac com edu gov net org",
+    "za": "ac co gov net org web",
+}
+#: Public suffixes of two labels: those of countries, and hosting services whose customers get a subdomain each.
+PUBLIC_SUFFIXES = [f"{second}.{country}" for country, seconds in _COUNTRY_SUFFIXES.items() for second in seconds.split()] + [
+    "appspot.com",
+    "blogspot.com",
+    "github.io",
+    "gitlab.io",
+    "herokuapp.com",
+    "netlify.app",
+    "pages.dev",
+    "vercel.app",
+    "web.app",
+    "wordpress.com",
+]
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -84,15 +137,20 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     """host, n and the posterior mean and lower bound of its share of bad pages.
 
     ``outcomes`` has host and bad (1 or 0, null for an unlabelled page). Hosts
-    without labelled pages get the estimate of their domain. The registered
-    domain is taken as the last two labels of a host and the suffix as the
-    last one.
+    without labelled pages get the estimate of their domain. The suffix is the
+    one of PUBLIC_SUFFIXES that a host ends with, else its last label, and the
+    registered domain has one label more. Ports belong to neither.
     """
     spark = outcomes.sparkSession
     path = scratch_path(spark, "host-outcomes")
-    outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")).withColumns(
-        {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
-    ).write.parquet(path)
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    last = lambda labels: F.substring_index(name, ".", -labels)
+    suffixes = spark.createDataFrame([(s,) for s in PUBLIC_SUFFIXES], "public string")
+    counts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    known = F.col("public").isNotNull()
+    counts.join(F.broadcast(suffixes), last(2) == F.col("public"), "left").withColumns(
+        {"domain": F.when(known, last(3)).otherwise(last(2)), "suffix": F.when(known, F.col("public")).otherwise(last(1))}
+    ).drop("public").write.parquet(path)
     hosts = spark.read.parquet(path)
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
     above = ((total["bad"] or 0) + 1) / ((total["n"] or 0) + 2)

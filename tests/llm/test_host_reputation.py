@@ -50,3 +50,11 @@ def test_estimates_shrink_towards_the_domain(spark):
     means = {r.host: r["mean"] for r in host_reputations(spark.createDataFrame(rows, "host string, bad int")).collect()}
     assert means["a.x.org"] > means["b.x.org"] - 0.2 > means["d.y.org"] - 0.2
     assert means["c.y.org"] < means["e.y.org"] < means["d.y.org"]
+
+
+def test_sites_under_a_public_suffix_are_apart(spark):
+    """One bad site has many subdomains with few labelled pages each, among many good sites."""
+    rows = [(f"s{i}.bad.co.uk", 1) for i in range(60) for _ in range(2)] + [(f"www.good{i}.co.uk", 0) for i in range(60) for _ in range(20)]
+    found = {r.host: r for r in host_reputations(spark.createDataFrame([*rows, ("new.bad.co.uk:8080", None)], "host string, bad int")).collect()}
+    assert found["s1.bad.co.uk"].lower > 0.5 and found["new.bad.co.uk:8080"]["mean"] > 0.9
+    assert found["www.good1.co.uk"]["mean"] < 0.1
