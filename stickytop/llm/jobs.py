@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stickytop.llm import decontaminate, host_reputation, license_scan, near_duplicates, ngram_trie, packing, quality_cnn, quality_rules, toxicity, wavelet
+from stickytop.llm import decontaminate, host_reputation, lexical_search, license_scan, near_duplicates, ngram_trie, packing, quality_cnn, quality_rules, token_alignment, toxicity, warc, wavelet
 from stickytop.llm.host_reputation import Rule
 from stickytop.llm.token_ids import tokenizer_path
 from stickytop.session import scratch_path
@@ -96,3 +96,23 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     documents, held_out = read(spark, tables, "documents"), _held_out(7, 2)
     scored = ngram_trie.score_documents(documents, documents.filter(~held_out), keep=["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(read(spark, tables, "documents"), *paths, keep=["doc_id"])
+    rated = token_alignment.rate_links(aligned, token_alignment.count_pairs(aligned, *paths))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that share most words with each benchmark item."""
+    return lexical_search.search(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All pages written to archives that store each payload once, as read back from them."""
+    archives = warc.write_archives(read(spark, tables, "pages"), scratch_path(spark, "web-archives"))
+    records = warc.read_headers(warc.deduplicate(archives, scratch_path(spark, "deduplicated-web-archives")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
