@@ -31,8 +31,10 @@ from stickytop.session import scratch_path
 
 #: Encoded texts are taken in parts of about this many characters, to bound memory.
 PART_CHARS = 1 << 19
-#: Words remembered by a worker before it starts afresh.
-MAX_WORDS = 500_000
+#: Words that a worker remembers for each tokenizer before it starts afresh.
+MAX_WORDS = 250_000
+#: Documents whose pairs are looked up at once.
+RATED_ROWS = 1000
 #: Bits for an id in a pair of ids.
 PAIR_BITS = 22
 #: Pair counts sent to the tasks at once.
@@ -95,7 +97,7 @@ class Aligner:
     def __init__(self, path_a: str, path_b: str):
         from tokenizers import Tokenizer
 
-        self._a, self._b = PieceEncoder(path_a), PieceModel(path_b)
+        self._a, self._b = PieceEncoder(path_a, MAX_WORDS), PieceModel(path_b)
         letters, vocabulary = _byte_letters(), Tokenizer.from_file(path_a).get_vocab(with_added_tokens=True)
         bytes_a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
@@ -323,7 +325,7 @@ def _rating(table, names: list[str]):
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents, best = table.value
-        for batch in batches:
+        for batch in (b.slice(at, RATED_ROWS) for b in batches for at in range(0, b.num_rows, RATED_ROWS)):
             columns = dict(zip(names, batch.columns, strict=True))
             linked, links = (columns[c].flatten().to_numpy(zero_copy_only=False) for c in ("pairs", "links"))
             ends = np.cumsum(columns["pairs"].value_lengths().to_numpy(zero_copy_only=False))

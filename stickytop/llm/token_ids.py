@@ -29,7 +29,8 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 class PieceEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, max_pieces: int = MAX_PIECES):
+        self._max_pieces = max_pieces
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -71,7 +72,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self._following
-        if len(known) + len(self._endings) > MAX_PIECES:
+        if len(known) + len(self._endings) > self._max_pieces:
             known.clear()
             self._endings.clear()
         cut = [t.split(" ") for t in texts]
