@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from stickytop.functions.time import HOUR
 from stickytop.operators.replay import latest_nonempty_step, snapshot_history, upsert_serving
-from stickytop.plans.backfill import BackfillPaths, read_snapshot_hour, run_backfill
+from stickytop.plans.backfill import BackfillPaths, last_completed_hour, read_snapshot_hour, run_backfill
+from stickytop.plans.corrections import correct_hour
 from stickytop.plans.hourly import hourly_step
 from stickytop.session import scratch_path
+from stickytop.sinks.files import hour_label
 from stickytop.sources import parse_raw_lines, parse_snapshot_lines, read_table
 
 FIRST = 1748822400  # 2025-06-02 00:00 UTC
@@ -159,6 +161,38 @@ def test_a_corrected_hour_replaces_itself_and_later_hours(spark):
     assert stored(BackfillPaths(out)) == stored(fresh)
 
 
+def test_a_correction_stops_where_the_winners_are_again_those_stored(spark):
+    lines, snap_lines = synthetic_lines(spark), synthetic_snapshot(spark)
+    stored = lambda paths: [sorted(spark.read.parquet(p).drop("hour").collect()) for p in (paths.snapshot, paths.archive)]
+    run = lambda rows, out: run_backfill(rows, snap_lines, HOURS[0], HOURS[-1], out, k=2, chunk_hours=7)
+    whole = stored(run(lines, scratch_path(spark, "bf-complete")))
+    for missing in (HOURS[0], HOURS[1], HOURS[9], HOURS[-1]):
+        out = scratch_path(spark, "bf-corrected")
+        paths = run(lines.where(F.unix_seconds("hour_ts") != missing), out)
+        assert stored(paths) != whole
+        steps = correct_hour(lines, snap_lines, HOURS[0], missing, out, k=2, chunk_hours=5).collect()
+        assert stored(paths) == whole
+        assert last_completed_hour(spark, paths) == HOURS[-1]
+        assert min(s.h for s in steps) == missing and len(steps) == len(set(steps))
+        # A full replay would step three applications in every later hour; only one differs for long.
+        assert sum(s.app_id != "hot" for s in steps) <= 6
+    # Nothing changed: each application is stepped once and nothing follows.
+    steps = correct_hour(lines, snap_lines, HOURS[0], HOURS[4], out, k=2).collect()
+    assert sorted((s.h, s.app_id) for s in steps) == [(HOURS[4], app) for app in ("c", "hot", "quiet")]
+    assert stored(paths) == whole
+    with pytest.raises(ValueError, match="completed"):
+        correct_hour(lines, snap_lines, HOURS[0], HOURS[-1] + HOUR, out)
+
+
+def test_every_processed_hour_has_a_folder(spark):
+    """Hours without lines and members, so that the next run finds a snapshot."""
+    none = synthetic_lines(spark).limit(0)
+    paths = run_backfill(none, None, HOURS[0], HOURS[4], scratch_path(spark, "bf-none"), chunk_hours=3)
+    for root in (paths.snapshot, paths.archive):
+        assert sorted(os.listdir(root))[-5:] == [f"hour={hour_label(h)}" for h in HOURS[:5]]
+        assert spark.read.parquet(root).collect() == []
+
+
 def test_upserting_every_step_equals_latest_nonempty_step(spark):
     lines, snap_lines = synthetic_lines(spark), synthetic_snapshot(spark)
     raw = parse_raw_lines(lines)
