@@ -16,7 +16,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from stickytop.config import DEFAULT_K, TTL_SECONDS
+from stickytop.config import DEFAULT_K, DOC_TYPE, INDEX_PREFIX, JDBC_BATCH, MAX_NAME_LEN, SERVING_NAMES, TTL_SECONDS
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,6 +32,10 @@ def _parser() -> argparse.ArgumentParser:
     h.add_argument("--serving-url")
     h.add_argument("--serving-table", default="metric_topk")
     h.add_argument("--serving-property", action="append", default=[], metavar="KEY=VALUE", help="connection property, such as user or driver")
+    h.add_argument("--serving-batch", type=int, default=JDBC_BATCH, help="rows per insert batch")
+    h.add_argument("--serving-names", action="store_true", help="publish in the columns appId, content, count, lastTime, mTime")
+    h.add_argument("--max-name-length", type=int, default=MAX_NAME_LEN, help="refuse raw names this long or longer")
+    h.add_argument("--out-layout", default="hour", choices=["hour", "yyyyMMdd/HH"], help="hour=yyyyMMddHH folders, or day and hour folders")
     h.add_argument("--format", default="parquet", choices=["parquet", "text"])
     h.add_argument("--cold-start", action="store_true", help="begin without members if there is no previous snapshot")
 
@@ -49,6 +53,11 @@ def _parser() -> argparse.ArgumentParser:
     i.add_argument("--archive", required=True, help="root of hour=yyyyMMddHH archive text folders")
     i.add_argument("--store", required=True)
     i.add_argument("--run-time", required=True)
+    i.add_argument("--prefix", default=INDEX_PREFIX, help="monthly indexes are named <prefix>-yyyyMM")
+    i.add_argument("--doc-type", default=DOC_TYPE)
+    i.add_argument("--store-format", default="parquet", help="format of a search connector to write to instead")
+    i.add_argument("--hosts", help="search hosts, comma-separated")
+    i.add_argument("--port", type=int, help="port of the search hosts")
 
     r = sub.add_parser("retention", help="report (and with --apply, drop) hours past retention")
     r.add_argument("--table", action="append", required=True)
@@ -66,6 +75,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         out = run_scheduled_hour(
             spark, args.raw, args.out, args.run_time, args.k, args.ttl, args.serving_url, args.serving_table, args.format,
             cold_start=args.cold_start, serving_properties=dict(p.split("=", 1) for p in args.serving_property),
+            serving_batch=args.serving_batch, serving_names=SERVING_NAMES if args.serving_names else None,
+            max_len=args.max_name_length, out_layout=args.out_layout,
         )
         result = {"archive": out.archive, "snapshot": out.snapshot, "quarantine": out.quarantine}
     elif args.command == "backfill":
@@ -88,7 +99,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     elif args.command == "index":
         from stickytop.plans.schedule import run_scheduled_index
 
-        run_scheduled_index(spark, args.archive, args.store, args.run_time)
+        options = {"es.nodes": args.hosts, "es.port": args.port}
+        options = {name: str(value) for name, value in options.items() if value is not None}
+        run_scheduled_index(spark, args.archive, args.store, args.run_time, args.prefix, args.doc_type, args.store_format, options)
         result = {"store": args.store}
     else:
         from stickytop.plans.retention import retention_cutoff, sweep_catalog_tables

@@ -9,6 +9,8 @@ DEFAULT_K = 3
 MAX_NAME_LEN = 512
 # A snapshot row is an incumbent while last_ts > now - TTL_SECONDS.
 TTL_SECONDS = 86_400
+# Columns of the serving table as its readers know them, by the names used here.
+SERVING_NAMES = {"app_id": "appId", "content": "content", "cnt": "count", "last_time": "lastTime", "m_time": "mTime"}
 # Rows per insert batch when publishing the serving table.
 JDBC_BATCH = 100
 # Files written per snapshot and per extract, as the downstream readers expect.

@@ -13,6 +13,7 @@ from stickytop.operators import approx, audit, timeseries
 from stickytop.operators.documents import parse_documents
 from stickytop.operators.joins import hour_totals, join_state
 from stickytop.operators.merge import expire_state
+from stickytop.operators.templates import template_totals
 from stickytop.sources import parse_archive_lines, parse_snapshot_lines, read_table
 
 
@@ -57,6 +58,11 @@ def top_words_job(spark: SparkSession, tables: str) -> DataFrame:
     return agg.top_words(raw_rows(spark, tables), 20)
 
 
+def metric_name_templates_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Volume of metric names grouped by template, so that names with ids in them count together."""
+    return template_totals(raw_rows(spark, tables))
+
+
 def top_word_by_name_job(spark: SparkSession, tables: str) -> DataFrame:
     """The word count of the greatest metric name."""
     return agg.top_word_by_name(raw_rows(spark, tables))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stickytop.config import DEFAULT_K, TTL_SECONDS
-from stickytop.jobs.schedule import RUN_TIME, STEP_HOUR
+from stickytop.jobs.schedule import FIRST_RUN_TIME, RUN_TIME, STEP_HOUR
 from stickytop.operators.joins import hour_totals
 from stickytop.operators.merge import expire_state
 from stickytop.operators.quality import rejection_counts, topk_coverage
 from stickytop.plans.hourly import HourlyResult, hourly_step, run_hour
 from stickytop.session import scratch_path
-from stickytop.sinks.files import read_hours, write_hour
+from stickytop.sinks.files import DAY_AND_HOUR, read_hours, write_hour
 from stickytop.sources import (
     parse_archive_lines,
     parse_daily_log,
@@ -121,6 +122,21 @@ def hourly_top_k_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def hourly_run_outputs_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One scheduled hour, run twice: every record in its output folders, as tab-separated text."""
+    hours, out = resolve_run_hours(FIRST_RUN_TIME), scratch_path(spark, "scheduled-hour")
+    lines, state = read_table(spark, tables, "metric_lines"), scan_hour(read_table(spark, tables, "topk_state"), hours.state_hour)
+    for _ in range(2):
+        run_hour(lines, state, hours.input_hour, out, layout=DAY_AND_HOUR)
+    folder = hours.label("input", DAY_AND_HOUR)
+    stored = lambda output: spark.read.parquet(f"{out}/{output}/{folder}")
+    record = lambda *columns: F.concat_ws("\t", *columns).alias("line")
+    row = lambda output, rows, line: rows.select(F.lit(output).alias("output"), F.lit(folder).alias("folder"), line)
+    archive = row("archive", stored("archive"), record("app_id", "content", "cnt", "last_ts", "insert_ts", "mark"))
+    snapshot = row("snapshot", stored("snapshot"), record("app_id", "content", "cnt", "last_ts", "update_ts"))
+    return archive.unionByName(snapshot).unionByName(row("quarantine", stored("quarantine").where("reason = 'count'"), F.col("line")))
+
+
 def hourly_top_k_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The step's winners without writing any output."""
     return step(spark, tables).winners

@@ -16,6 +16,8 @@ REPLAY_LAST_HOUR = to_epoch("2025-06-15 23:00:00")
 REPLAY_HOURS = (REPLAY_LAST_HOUR - REPLAY_FIRST_HOUR) // HOUR + 1
 # A scheduled run that starts ten minutes past the hour.
 RUN_TIME = "2025-06-02 05:10:00"
+# The run that processes the first hour after the stored snapshot.
+FIRST_RUN_TIME = "2025-06-02 01:10:00"
 # Retention sweep run time: removes hours up to 2025-06-02 00:00.
 RETENTION_RUN_TIME = "2025-06-03 00:10:00"
 # Last archived hour, loaded into its monthly index by the hourly index job.

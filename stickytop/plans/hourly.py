@@ -21,11 +21,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stickytop.config import DEFAULT_K, JDBC_BATCH, TTL_SECONDS
+from stickytop.config import DEFAULT_K, JDBC_BATCH, MAX_NAME_LEN, TTL_SECONDS
 from stickytop.functions.time import format_epoch
 from stickytop.operators.merge import expire_state, filter_positive, merge_hour
 from stickytop.operators.topk import sticky_top_k
-from stickytop.sinks.files import write_hour
+from stickytop.sinks.files import HOUR_PARTITION, write_hour
 from stickytop.sinks.jdbc import ServingLimits, publish_with_rejects
 from stickytop.sources.hours import scan_hour
 from stickytop.sources.raw import parse_raw_lines, quarantine_raw_lines
@@ -115,6 +115,9 @@ def run_hour(
     serving_properties: dict[str, str] | None = None,
     serving_batch: int = JDBC_BATCH,
     serving_limits: ServingLimits | None = None,
+    serving_names: dict[str, str] | None = None,
+    max_len: int = MAX_NAME_LEN,
+    layout: str = HOUR_PARTITION,
 ) -> HourOutputs:
     """Run one scheduled hour end to end and write every output, keyed by hour.
 
@@ -130,10 +133,12 @@ def run_hour(
     layout the archive and snapshot parsers read. When ``serving_url`` is
     given, the winners replace the contents of the serving table; those too long
     for its columns go to ``<serving_table>_rejects``. ``serving_properties`` are
-    connection properties such as user, password and driver.
+    connection properties such as user, password and driver, ``serving_names`` the
+    table's own column names. Raw names of ``max_len`` or more UTF-16 units are
+    refused. ``layout="yyyyMMdd/HH"`` gives the outputs day and hour folders.
     """
     hour_lines = scan_hour(raw_lines, now)
-    raw = parse_raw_lines(hour_lines)
+    raw = parse_raw_lines(hour_lines, max_len)
     if snapshot_lines is None:
         snapshot = None
     elif "line" in snapshot_lines.columns:
@@ -147,11 +152,11 @@ def run_hour(
         root = out_root.rstrip("/")
         # Independent outputs: submit them together so their stages share the executors.
         with ThreadPoolExecutor(max_workers=3) as pool:
-            archive = pool.submit(write_hour, result.archive, f"{root}/archive", now, fmt=fmt)
+            archive = pool.submit(write_hour, result.archive, f"{root}/archive", now, fmt=fmt, layout=layout)
             snapshot = pool.submit(
-                write_hour, result.winners, f"{root}/snapshot", now, fmt=fmt, files=snapshot_files
+                write_hour, result.winners, f"{root}/snapshot", now, fmt=fmt, files=snapshot_files, layout=layout
             )
-            quarantine = pool.submit(write_hour, quarantine_raw_lines(hour_lines), f"{root}/quarantine", now)
+            quarantine = pool.submit(write_hour, quarantine_raw_lines(hour_lines, max_len), f"{root}/quarantine", now, layout=layout)
             paths = HourOutputs(
                 archive=archive.result(),
                 snapshot=snapshot.result(),
@@ -161,7 +166,7 @@ def run_hour(
         if serving_url is not None:
             rejects = f"{serving_table}_rejects"
             publish_with_rejects(
-                result.serving(tz), serving_url, serving_table, rejects, serving_batch, serving_properties, serving_limits
+                result.serving(tz), serving_url, serving_table, rejects, serving_batch, serving_properties, serving_limits, serving_names
             )
             paths.serving_table = serving_table
     finally:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stickytop.config import DEFAULT_K, DOC_TYPE, INDEX_PREFIX, TTL_SECONDS
 from stickytop.plans.hourly import HourOutputs, run_hour
 from stickytop.plans.indexing import index_archive
-from stickytop.sinks.files import hour_folder, hour_label
+from stickytop.sinks.files import HOUR_PARTITION, hour_folder, hour_label
 from stickytop.sources.hours import RunHours, resolve_run_hours, scan_hour
 from stickytop.sources.tables import read_hourly_text
 
@@ -30,14 +30,15 @@ def raw_hour_lines(spark: SparkSession, raw_source: str, hours: RunHours, layout
 
 
 def previous_snapshot(
-    spark: SparkSession, out_root: str, hours: RunHours, fmt: str = "parquet", cold_start: bool = False
+    spark: SparkSession, out_root: str, hours: RunHours, fmt: str = "parquet", cold_start: bool = False,
+    out_layout: str = HOUR_PARTITION,
 ) -> DataFrame | None:
     """The snapshot the previous run wrote.
 
     A missing one is an error, because going on would forget every current
     member; with ``cold_start`` the run begins from nothing instead.
     """
-    folder = hour_folder(f"{out_root.rstrip('/')}/snapshot", hours.state_hour)
+    folder = hour_folder(f"{out_root.rstrip('/')}/snapshot", hours.state_hour, out_layout)
     try:
         if fmt == "text":
             return read_hourly_text(spark, f"{folder}/*").select("hour_ts", "line")
@@ -63,13 +64,19 @@ def run_scheduled_hour(
     layout: str = "yyyyMMddHH",
     cold_start: bool = False,
     serving_properties: dict[str, str] | None = None,
+    out_layout: str = HOUR_PARTITION,
+    **settings,
 ) -> HourOutputs:
-    """Run the hour a launcher started at ``run_time`` processes, chaining state."""
+    """Run the hour a launcher started at ``run_time`` processes, chaining state.
+
+    ``layout`` is that of the raw folders, ``out_layout`` that of the outputs. The
+    other ``settings`` are those of ``run_hour``, such as ``max_len`` or ``serving_names``.
+    """
     hours = resolve_run_hours(run_time)
     lines = raw_hour_lines(spark, raw_source, hours, layout)
-    state = previous_snapshot(spark, out_root, hours, fmt, cold_start)
+    state = previous_snapshot(spark, out_root, hours, fmt, cold_start, out_layout)
     return run_hour(
-        lines, state, hours.input_hour, out_root, k, ttl, serving_url, serving_table, fmt=fmt, serving_properties=serving_properties
+        lines, state, hours.input_hour, out_root, k, ttl, serving_url, serving_table, fmt=fmt, serving_properties=serving_properties, layout=out_layout, **settings
     )
 
 
