@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stickytop.config import EXTRACT_FILES
 from stickytop.operators.extract import filter_app, filter_date_prefix, month_by_app, project_log, quarantine_app_ids
-from stickytop.sinks.files import tsv_line, write_tsv
+from stickytop.sinks.files import read_partitioned_text, tsv_line, write_tsv
 
 EXTRACT_COLUMNS = ["log_date", "app_id", "f3", "f4"]
 
@@ -48,6 +48,6 @@ def write_month_by_app(log: DataFrame, prefix: str, dest: str) -> str:
 
 def read_month_by_app(spark: SparkSession, dest: str) -> DataFrame:
     f = F.split("value", "\t", -1)
-    return spark.read.text(dest).select(
+    return read_partitioned_text(spark, dest, "app_num").select(
         F.col("app_num").cast("long").alias("app_num"), *[F.get(f, i).alias(c) for i, c in enumerate(EXTRACT_COLUMNS)]
     )

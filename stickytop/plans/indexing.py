@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stickytop.config import DOC_TYPE, INDEX_PREFIX
+from stickytop.functions.time import epoch, format_epoch
 from stickytop.operators.documents import archive_documents, new_id
 from stickytop.sinks.documents import write_documents
 from stickytop.sources.archive import parse_archive_lines, quarantine_archive_lines
@@ -31,11 +32,16 @@ def index_archive(
     Each archive hour is a batch of its own, replaced when the hour is indexed
     again; name one ``batch`` for all lines to replace it even if no line is
     valid any more. Lines with malformed numbers are written to ``quarantine``
-    when given. ``fmt`` and ``options`` choose a search connector.
+    when given, by batch as well, so that a rerun replaces them. ``fmt`` and ``options`` choose a search connector.
     """
     write_documents(archive_documents(parse_archive_lines(lines), prefix, doc_type), store, batch, fmt, options)
     if quarantine is not None:
-        quarantine_archive_lines(lines).write.mode("append").parquet(quarantine)
+        refused = quarantine_archive_lines(lines)
+        if batch is not None:
+            refused.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch}")
+        else:
+            by_hour = refused.withColumn("batch", format_epoch(epoch("hour_ts"), "UTC", "yyyyMMddHH"))
+            by_hour.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(quarantine)
 
 
 def migrate(docs: DataFrame, store: str, suffix: str = "-copy", fmt: str = "parquet", options: dict[str, str] | None = None) -> None:

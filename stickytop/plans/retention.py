@@ -60,7 +60,9 @@ def sweep_catalog_tables(
     checkpoint_root(spark)
     # Materialise the report in the shared checkpoint folder first, so it still
     # describes what was removed after the partitions are gone.
-    report = retention_report({t: spark.table(t) for t in table_names}, cutoff).checkpoint(eager=True)
+    # The filter on the partition column keeps later hours from being read.
+    expired = F.col(partition_column).cast("string") <= hour_partition_value(cutoff)
+    report = retention_report({t: spark.table(t).where(expired) for t in table_names}, cutoff).checkpoint(eager=True)
     if not dry_run:
         # One row per (table, expired hour): bounded by the number of hours kept.
         label = format_epoch(epoch("hour_ts"), "UTC", "yyyyMMddHH").alias("label")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stickytop.functions.time import epoch, floor_hour, format_epoch
+from stickytop.sinks.files import read_partitioned_text
 
 
 def event_lines(events: DataFrame) -> DataFrame:
@@ -47,8 +48,8 @@ def start_setting_aside(events: DataFrame, out: str, checkpoint: str, available_
 
 def read_filed_lines(spark: SparkSession, out: str, aside: str | None = None) -> DataFrame:
     """The filed lines with ``hour_ts``, and those set aside if their folder is given; only committed files are read."""
-    df = spark.read.text(out).select("hour", "value")
+    df = read_partitioned_text(spark, out, "hour").select("hour", "value")
     if aside is not None:
-        df = df.union(spark.read.schema("value string, hour int").parquet(aside).select("hour", "value"))
+        df = df.union(spark.read.schema("value string, hour string").parquet(aside).select("hour", "value"))
     stamp = F.concat(F.col("hour").cast("string"), F.lit("+0000"))
     return df.select(F.to_timestamp(stamp, "yyyyMMddHHZ").alias("hour_ts"), F.col("value").alias("line"))

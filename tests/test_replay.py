@@ -18,6 +18,7 @@ from stickytop.plans.corrections import correct_hour
 from stickytop.plans.hourly import hourly_step
 from stickytop.session import scratch_path
 from stickytop.sinks.files import hour_label
+from stickytop.sinks.serving_store import ServingStore
 from stickytop.sources import parse_raw_lines, parse_snapshot_lines, read_table
 
 FIRST = 1748822400  # 2025-06-02 00:00 UTC
@@ -170,12 +171,15 @@ def test_a_correction_stops_where_the_winners_are_again_those_stored(spark):
         out = scratch_path(spark, "bf-corrected")
         paths = run(lines.where(F.unix_seconds("hour_ts") != missing), out)
         assert stored(paths) != whole
+        before = stored(paths)[0]
         steps = correct_hour(lines, snap_lines, HOURS[0], missing, out, k=2, chunk_hours=5).collect()
         assert stored(paths) == whole
         assert last_completed_hour(spark, paths) == HOURS[-1]
-        assert min(s.h for s in steps) == missing and len(steps) == len(set(steps))
-        # A full replay would step three applications in every later hour; only one differs for long.
-        assert sum(s.app_id != "hot" for s in steps) <= 6
+        # Each application was replayed as far as its winners differed, and one hour more.
+        for app in ("c", "hot", "quiet"):
+            differing = {h for h, a, *_ in {r[:5] for r in before} ^ {r[:5] for r in whole[0]} if a == app}
+            last = min(max(differing, default=missing - HOUR) + HOUR, HOURS[-1])
+            assert sorted(s.h for s in steps if s.app_id == app) == list(range(missing, last + 1, HOUR))
     # Nothing changed: each application is stepped once and nothing follows.
     steps = correct_hour(lines, snap_lines, HOURS[0], HOURS[4], out, k=2).collect()
     assert sorted((s.h, s.app_id) for s in steps) == [(HOURS[4], app) for app in ("c", "hot", "quiet")]
@@ -210,6 +214,29 @@ def test_upserting_every_step_equals_latest_nonempty_step(spark):
     hist.unpersist()
 
 
+def test_merged_steps_leave_the_newest_nonempty_step(spark):
+    lines, snap_lines = synthetic_lines(spark), synthetic_snapshot(spark)
+    state = parse_snapshot_lines(snap_lines).select("app_id", "content", "cnt", "last_ts")
+    hist = snapshot_history(parse_raw_lines(lines), state, HOURS[0], HOURS[-1], 2, 86400).persist()
+    cols = ["h", "app_id", "content", "cnt", "last_ts"]
+    until = lambda h: sorted(latest_nonempty_step(hist.where(F.col("h") <= h)).select(*cols).collect())
+    hours = lambda *hs: hist.where(F.col("h").isin(*hs))
+    table = ServingStore(spark, scratch_path(spark, "store"), buckets=4)
+    assert table.read().collect() == [] and table.merge(hist.limit(0)) == 0
+    for i in range(3):  # one step at a time
+        table.merge(hours(HOURS[i]))
+        assert sorted(table.read().select(*cols).collect()) == until(HOURS[i])
+    assert table.merge(hours(*HOURS[3:])) == 4  # the rest together
+    assert sorted(table.read().select(*cols).collect()) == until(HOURS[-1])
+    # Repeated and older steps change nothing and write nothing; a corrected one replaces its rows.
+    assert [table.merge(hours(*hs)) for hs in (HOURS[-1:], HOURS[:9], HOURS)] == [4, 4, 4]
+    corrected = hours(HOURS[-1]).where("app_id = 'hot'").withColumn("cnt", F.col("cnt") + 1)
+    assert table.merge(corrected) == 5
+    assert table.read().where("app_id = 'hot'").agg(F.sum("cnt")).first() == corrected.agg(F.sum("cnt")).first()
+    assert table.read().where("app_id <> 'hot'").count() == len([r for r in until(HOURS[-1]) if r.app_id != "hot"])
+    hist.unpersist()
+
+
 def test_churn_and_tenure_follow_the_history(spark, small_tables):
     from stickytop.operators.replay import churn, tenure
 

@@ -7,7 +7,9 @@ import datetime as dt
 import glob
 import os
 
+from pyspark.sql import functions as F
 
+from stickytop.config import SERVING_NAMES
 from stickytop.operators.documents import parse_documents, validate_documents
 from stickytop.plans.extract import EXTRACT_COLUMNS, read_tsv, write_app_month
 from stickytop.plans.hourly import run_hour
@@ -15,7 +17,7 @@ from stickytop.plans.indexing import index_archive
 from stickytop.session import scratch_path
 from stickytop.sinks.documents import export_documents, load_documents, read_export, read_store, write_documents
 from stickytop.sinks.jdbc import publish_table, publish_with_rejects, read_table as read_jdbc
-from stickytop.sources import parse_daily_log
+from stickytop.sources import parse_daily_log, read_table
 
 BODIES = ['{"b":null,"a":1.50}', '{"nested":{"xs":[1,2]},"name":"指标"}', '{"same":1}', '{"same":1}']
 
@@ -204,3 +206,22 @@ def test_text_after_a_json_body_makes_it_invalid(spark):
     docs = spark.createDataFrame(rows, "doc_id string, index_name string, doc_type string, source string")
     assert {r.doc_id: r.reason for r in validate_documents(docs).collect()} == {f"odd {i}": "json" for i in range(len(odd))}
     assert [r.doc_id for r in parse_documents(docs).where("content = 'm'").collect()] == ["whole"]
+
+
+def test_publishing_again_replaces_rejects_too(spark):
+    url = f"jdbc:derby:{scratch_path(spark, 'db')};create=true"
+    rows = spark.createDataFrame([("a", "x" * 300, 1, "t", "t"), ("a", "y", 2, "t", "t")], "app_id string, content string, cnt long, last_time string, m_time string")
+    for _ in range(2):
+        publish_with_rejects(rows, url, "top", "top_rejects", names=SERVING_NAMES)
+    for table in ("top", "top_rejects"):
+        stored = read_jdbc(spark, url, table)
+        assert stored.columns[:5] == list(SERVING_NAMES.values()) and stored.count() == 1
+
+
+def test_indexing_again_replaces_refused_lines(spark, small_tables):
+    store = scratch_path(spark, "index")
+    lines = read_table(spark, small_tables, "archive_lines").limit(50)
+    lines = lines.unionByName(lines.limit(1).withColumn("line", F.lit("a\tm\tmany\t1\t1\t0")))
+    for batch in (None, None, "one", "one"):
+        index_archive(lines, store, quarantine=f"{store}-quarantine", batch=batch)
+    assert spark.read.parquet(f"{store}-quarantine").groupBy("batch").count().where("count > 1").count() == 0
