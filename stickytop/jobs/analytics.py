@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stickytop.jobs.documents import stored_docs
 from stickytop.jobs.hourly import hour_raw_rows, raw_rows, snapshot_rows
-from stickytop.jobs.schedule import REPLAY_FIRST_HOUR, REPLAY_LAST_HOUR, STEP_HOUR
+from stickytop.jobs.schedule import REPLAY_FIRST_HOUR, REPLAY_LAST_HOUR, STEP_HOUR, WEEKS_UNTIL
 from stickytop.config import DEFAULT_K, TTL_SECONDS
 from stickytop.operators import aggregates as agg
 from stickytop.operators import approx, audit, timeseries
 from stickytop.operators.documents import parse_documents
 from stickytop.operators.joins import hour_totals, join_state
 from stickytop.operators.merge import expire_state
+from stickytop.operators.summaries import SUMMARY_SCHEMA, daily_summaries, heaviest_names
 from stickytop.operators.templates import template_totals
+from stickytop.session import scratch_path
 from stickytop.sources import parse_archive_lines, parse_snapshot_lines, read_table
 
 
@@ -63,6 +65,13 @@ def metric_name_templates_job(spark: SparkSession, tables: str) -> DataFrame:
     return template_totals(raw_rows(spark, tables))
 
 
+def weekly_top_from_summaries_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The heaviest names of every week, from stored daily summaries alone."""
+    path = scratch_path(spark, "daily-summaries")
+    daily_summaries(raw_rows(spark, tables)).write.partitionBy("day").parquet(path)
+    return heaviest_names(spark.read.schema(SUMMARY_SCHEMA).parquet(path), WEEKS_UNTIL)
+
+
 def top_word_by_name_job(spark: SparkSession, tables: str) -> DataFrame:
     """The word count of the greatest metric name."""
     return agg.top_word_by_name(raw_rows(spark, tables))

@@ -14,6 +14,8 @@ STEP_HOUR = to_epoch("2025-06-02 00:00:00")
 REPLAY_FIRST_HOUR = STEP_HOUR
 REPLAY_LAST_HOUR = to_epoch("2025-06-15 23:00:00")
 REPLAY_HOURS = (REPLAY_LAST_HOUR - REPLAY_FIRST_HOUR) // HOUR + 1
+# Last days of the weeks whose heaviest names are reported.
+WEEKS_UNTIL = [f"2025-06-{day:02}" for day in range(8, 16)]
 # A scheduled run that starts ten minutes past the hour.
 RUN_TIME = "2025-06-02 05:10:00"
 # The run that processes the first hour after the stored snapshot.

@@ -13,6 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stickytop.jobs.streams import run_notices
 from stickytop.operators.events import events_as_raw_rows
 from stickytop.operators.replay import snapshot_history
 from stickytop.plans.backfill import last_completed_hour, read_snapshots
@@ -20,6 +21,7 @@ from stickytop.session import scratch_path
 from stickytop.sources import parse_snapshot_lines, read_table
 from stickytop.streaming.counts import COUNT_KEYS, dedup_hourly_counts, hourly_counts
 from stickytop.streaming.filing import read_filed_lines, start_filing, start_setting_aside
+from stickytop.streaming.revisions import RevisionLog, read_revisions
 from stickytop.streaming.sinks import BatchLog, read_latest, run_until_drained
 from stickytop.streaming.sources import file_stream
 from stickytop.streaming.topk import StreamTopK
@@ -181,3 +183,42 @@ def test_batch_log_replays_overwrite_and_latest_wins(spark):
     log(spark.createDataFrame([(t, "a", "m", 5)], schema), 1)
     got = sorted((r.metric or "", r.points) for r in read_latest(spark, root, COUNT_KEYS).collect())
     assert got == [("", 2), ("m", 5)]
+
+
+def test_revisions_survive_restart_without_state(spark, events):
+    parts = split_by_arrival(spark, events, 3)
+    inbox, root = scratch_path(spark, "inbox"), scratch_path(spark, "revisions")
+    for new in (parts[:2], parts[2:], []):
+        feed(spark, new, inbox)
+        query = RevisionLog(f"{root}/out").start(file_stream(spark, inbox, max_files_per_trigger=1), f"{root}/checkpoint")
+        run_until_drained(query)
+        assert all(p["stateOperators"] == [] for p in query.recentProgress)
+    revisions = read_revisions(spark, f"{root}/out").persist()
+    last = revisions.groupBy(*COUNT_KEYS).agg(F.max_by("points", "revision").alias("points"), F.max_by("total", "revision").alias("total"))
+    assert norm_rows(last.collect()) == norm_rows(hourly_counts(events).select(*COUNT_KEYS, "points", "total").collect())
+    assert revisions.where("revision > 1").count() > 0
+    revisions.unpersist()
+
+
+def silences(rows: list[tuple], ttl: int) -> list[tuple]:
+    """Plain version: (app_id, content, last hour, cnt) from (arrival hour, app_id, content, cnt), None for ignored points."""
+    now = max(r[0] for r in rows)
+    heard: dict[tuple, dict[int, int]] = {}
+    for hour, app, content, cnt in rows:
+        if cnt is not None:
+            own = heard.setdefault((app, content), {})
+            own[hour] = own.get(hour, 0) + cnt
+    return sorted((*key, h, cnt) for key, own in heard.items() for h, cnt in own.items() if h + ttl <= now and not any(h < other < h + ttl for other in own))
+
+
+def test_each_silence_has_one_notice_across_restarts(spark, events):
+    parts = split_by_arrival(spark, events, 4)
+    inbox, root = scratch_path(spark, "inbox"), scratch_path(spark, "expiry")
+    for new in (parts[:1], parts[1:3], [], parts[3:]):
+        feed(spark, new, inbox)
+        notices = run_notices(file_stream(spark, inbox, max_files_per_trigger=1), root)
+    got = sorted(tuple(r) for r in notices.select("app_id", "content", F.unix_seconds("last_hour"), "cnt").collect())
+    arrived = events_as_raw_rows(events.withColumn("event_ts", F.col("ingest_ts"))).select(F.unix_seconds("hour_ts"), "app_id", "content", "cnt").collect()
+    latest = events.agg((F.floor(F.unix_seconds(F.max("ingest_ts")) / 3600) * 3600)).first()[0]
+    assert got == silences([tuple(r) for r in arrived] + [(latest, "", "", None)], 86400)
+    assert notices.where("unix_seconds(expired_at) - unix_seconds(last_hour) <> 86400").count() == 0
