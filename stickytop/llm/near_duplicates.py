@@ -36,7 +36,9 @@ SIMILARITY_PERCENT = 80
 #: Most prefix tokens that a pair may be asked to share.
 MAX_SHARED = 6
 #: Shingles per group of postings, to bound a task's memory.
-GROUP_SHINGLES = 4_000_000
+GROUP_SHINGLES = 1_500_000
+#: Bytes of text whose postings are dealt together.
+DEAL_BYTES = 4 << 20
 #: Shingles are compared by hashes of this many bits.
 TOKEN_BITS = 48
 
@@ -107,20 +109,19 @@ def _places(tokens: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.nd
     return frequent[place] == tokens, place
 
 
-def _shared_shingles(documents: DataFrame, size: int, groups: int, frequent: np.ndarray, about: np.ndarray) -> DataFrame:
-    """(class, n, token, df) of every shingle that occurs in at least two classes.
+def _dealt_shingles(documents: DataFrame, size: int, groups: int, frequent: np.ndarray) -> DataFrame:
+    """Postings of runs of texts, by group: ordered tokens, the places of their classes, and these classes with their sizes.
 
-    Postings are dealt to groups by ranges of shingles and counted there. Those
-    of ``frequent`` shingles, which could fill a group alone, are dealt by class
-    instead and take their ``about`` as df: any order of shingles that all
-    classes agree on finds the same links.
+    A group receives the classes that it has postings of, and no others, so that
+    what is dealt grows with the postings and not with the number of groups.
     """
     width = np.uint64(-(-(1 << TOKEN_BITS) // groups))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(column_bytes(batch, "text")):
-                sets, signatures = shingle_sets(texts, size)
+            for _, texts in slices(column_bytes(batch, "text"), DEAL_BYTES):
+                measured = [shingle_sets(part, size) for _, part in slices(texts)]
+                sets, signatures = [s for own, _ in measured for s in own], np.concatenate([own for _, own in measured])
                 _, chosen = np.unique(signatures, return_index=True)
                 chosen = [i for i in chosen.tolist() if len(sets[i])]
                 if not chosen:
@@ -139,12 +140,28 @@ def _shared_shingles(documents: DataFrame, size: int, groups: int, frequent: np.
                 starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
                 ends = list(zip(starts, [*starts[1:], len(tokens)], strict=True))
                 steps = [np.diff(tokens[a:b], prepend=np.uint64(0)) for a, b in ends]
-                classes = [signatures[chosen].tobytes()] * len(ends)
-                columns = [part[starts].tolist(), [_planes(s) for s in steps], [_planes(owner[a:b]) for a, b in ends], classes, [sizes.tobytes()] * len(ends)]
+                held, owner = np.unique(part * len(chosen) + owner, return_inverse=True)
+                cuts = np.append(np.searchsorted(held, part[starts] * len(chosen)), len(held)).tolist()
+                own = [held[a:b] % len(chosen) for a, b in zip(cuts, cuts[1:], strict=False)]
+                owners = [_planes((owner[a:b] - first).astype(np.uint32)) for (a, b), first in zip(ends, cuts, strict=False)]
+                classes = signatures[chosen]
+                columns = [part[starts].tolist(), [_planes(s) for s in steps], owners, [classes[c].tobytes() for c in own], [sizes[c].tobytes() for c in own]]
                 yield pa.RecordBatch.from_pydict(dict(zip(("part", "tokens", "owners", "classes", "sizes"), map(list, columns), strict=True)), schema)
 
     schema = pa.schema([("part", pa.int64())] + [(n, pa.binary()) for n in ("tokens", "owners", "classes", "sizes")])
 
+    return documents.select("text").mapInArrow(deal, "part long, tokens binary, owners binary, classes binary, sizes binary")
+
+
+def _shared_shingles(documents: DataFrame, size: int, groups: int, frequent: np.ndarray, about: np.ndarray) -> DataFrame:
+    """(class, n, token, df) of every shingle that occurs in at least two classes.
+
+    Postings are dealt to groups by ranges of shingles and counted there. Those
+    of ``frequent`` shingles, which could fill a group alone, are dealt by class
+    instead and take their ``about`` as df: any order of shingles that all
+    classes agree on finds the same links.
+    """
+
     def gather(table: pa.Table) -> pa.Table:
         tokens, classes, sizes = [], [], []
         for row in table.to_batches(max_chunksize=64):
@@ -171,7 +188,7 @@ def _shared_shingles(documents: DataFrame, size: int, groups: int, frequent: np.
         keep = df > 1
         return pa.table({"class": cls[keep].view(np.int64), "n": n[keep].astype(np.int64), "token": token[keep].view(np.int64), "df": df[keep]})
 
-    dealt = documents.select("text").mapInArrow(deal, "part long, tokens binary, owners binary, classes binary, sizes binary")
+    dealt = _dealt_shingles(documents, size, groups, frequent)
     return dealt.repartition(groups, "part").groupBy("part").applyInArrow(gather, "class long, n long, token long, df long")
 
 

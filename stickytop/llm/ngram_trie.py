@@ -37,7 +37,9 @@ END = 1
 #: Steps of the 8-bit binary logarithms.
 LOG_STEP = 1 / 8
 #: Bytes of text counted by each task that builds a file.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
+#: Pairs merged at once while a file is built.
+MERGED_PAIRS = 1 << 20
 
 
 def _pairs(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +83,7 @@ def build_trie(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> byt
     out = io.BytesIO()
     share = counts / np.repeat(totals + kinds, kinds)  # Witten-Bell: new successors are as likely as there are kinds
     logs = np.clip(np.rint(-np.log2(share) / LOG_STEP), 0, 255).astype(np.uint8) if len(first) else np.empty(0, np.uint8)
-    parts = [*encode_growing(first[starts]), *encode_growing(np.append(starts, len(first)).astype(np.uint64)), totals.astype(np.uint32), second.astype(np.uint32), logs]
+    parts = [*encode_growing(first[starts]), *encode_growing(np.append(starts, len(first)).astype(np.uint64)), totals.astype(np.uint64), second.astype(np.uint32), logs]
     for part in parts:
         np.save(out, part, allow_pickle=False)
     return out.getvalue()
@@ -137,6 +139,15 @@ def _part(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words >> np.uint64(16)) * np.uint64(parts) >> np.uint64(WORD_BITS - 16)).astype(np.int64)
 
 
+def _merged(runs: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One run of pairs in order from several, the counts of equal pairs added up."""
+    first, second, counts = (np.concatenate(c) for c in zip(*runs, strict=True))
+    order = np.lexsort((second, first))
+    first, second, counts = first[order], second[order], counts[order]
+    new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
+    return first[new], second[new], np.add.reduceat(counts, new)
+
+
 def train(texts: DataFrame) -> tuple[list[str], int, int]:
     """Count all pairs of the texts; returns the trie's files, the number of tokens and of different ones."""
     spark = texts.sparkSession
@@ -160,13 +171,17 @@ def train(texts: DataFrame) -> tuple[list[str], int, int]:
                 yield pa.RecordBatch.from_pydict(dict(zip(("part", "first", "second", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
 
     def build(table: pa.Table) -> pa.Table:
-        columns = [np.concatenate([_numbers(v, kind) if k else np.cumsum(_numbers(v, kind), dtype=np.uint64) for v in table.column(k + 1).to_pylist()]) for k, kind in enumerate((np.uint64, np.uint32, np.uint32))]
-        order = np.lexsort((columns[1], columns[0]))
-        first, second, counts = (c[order] for c in columns)
-        new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
-        counts = np.add.reduceat(counts.astype(np.int64), new)
+        runs, size = [], 0
+        for row in range(table.num_rows):
+            first, second, counts = (table.column(k)[row].as_py() for k in (1, 2, 3))
+            runs.append((np.cumsum(_numbers(first, np.uint64), dtype=np.uint64), _numbers(second, np.uint32), _numbers(counts, np.uint32).astype(np.int64)))
+            size += len(runs[-1][0])
+            if size > len(runs[0][0]) + MERGED_PAIRS:
+                runs = [_merged(runs)]
+                size = len(runs[0][0])
+        first, second, counts = _merged(runs)
         part = table.column(0)[0].as_py()
-        path = write_file(folder, f"part-{part:06d}", build_trie(first[new], second[new], counts))
+        path = write_file(folder, f"part-{part:06d}", build_trie(first, second, counts))
         return pa.table({"part": [part], "path": [path], "tokens": [int(counts.sum())], "kinds": [len(np.unique(first))]})
 
     dealt = texts.select("text").mapInArrow(deal, "part long, first binary, second binary, counts binary")
@@ -184,17 +199,25 @@ def _open(path: str) -> Trie:
     return Trie(read_file(path)) if path else Trie(build_trie(np.empty(0, np.uint64), np.empty(0, np.uint32), np.empty(0, np.int64)))
 
 
+def _by_file(words: np.ndarray, paths: list[str]) -> Iterator[tuple[str, np.ndarray]]:
+    """The places of the words that each file holds; files without any are left out."""
+    part = _part(words, len(paths))
+    order = np.argsort(part, kind="stable")
+    starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    for at in np.split(order, starts[1:]) if len(order) else ():
+        yield paths[part[at[0]]], at
+
+
 def score_texts(texts: list[bytes | None], paths: list[str], tokens: int, kinds: int) -> list[np.ndarray]:
     """Tokens, known tokens, log10 probability by single words, and by the trie, of each text."""
     before, token, text = _pairs(texts)
     counts, seen, left = np.zeros(len(token)), np.zeros(len(token)), np.ones(len(token))
-    of_token, of_before = _part(token, len(paths)), _part(before, len(paths))
-    for part, path in enumerate(paths):
+    for path, at in _by_file(token, paths):
         trie = _open(path)
-        at = np.flatnonzero(of_token == part)
         place = trie.find(token[at])
         counts[at] = np.where(place >= 0, trie.totals[place], 0) if len(trie.totals) else 0
-        at = np.flatnonzero(of_before == part)
+    for path, at in _by_file(before, paths):
+        trie = _open(path)
         if len(trie.totals):
             seen[at], left[at] = trie.successors(trie.find(before[at]), token[at])
     single = (counts + 1) / (tokens + kinds + 1)
