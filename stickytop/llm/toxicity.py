@@ -2,10 +2,12 @@
 
 A word is the bag of its character n-grams. Their embeddings are averaged and
 a linear softmax tells how likely the word is toxic; misspelt and inflected
-words share n-grams, and so vectors, with the words they come from. A document
-is toxic unless none of its words is: its probability is one minus the product
-over its different words. Embeddings and softmax are trained together from
-document labels.
+words share n-grams, and so vectors, with the words they come from. Embeddings
+and softmax are trained together from document labels alone.
+
+A document is judged by the average over its words, which a last softmax turns
+into its probability. So a text doesn't become more toxic by being long, and the
+rare mistakes about single words don't add up.
 """
 
 from __future__ import annotations
@@ -25,13 +27,19 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.5
+#: Averages below this count as this much.
+LEAST_AVERAGE = 1e-6
 #: Labelled documents of each class to learn from, and the most characters used of each.
 MAX_TRAINING = 2000
-MAX_TRAINING_CHARS = 3000
+MAX_TRAINING_CHARS = 50_000
 #: Passages taken from a text longer than that.
 EXCERPTS = 4
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(BUCKETS - 1)).astype(np.int32)
+
+
 def _subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the byte n-grams of each word, its ends marked, and the word each belongs to."""
     marked = [b"<" + w + b">" for w in words]
@@ -42,12 +50,12 @@ def _subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     buckets, owners = [], []
     for size in SIZES:
         at = np.flatnonzero(left >= size)
-        buckets.append(hash_ranges(data, at, at + size))
-        owners.append(word[at])
+        buckets.append(_bucket(hash_ranges(data, at, at + size)))
+        owners.append(word[at].astype(np.int32))
     ends = np.cumsum(sizes)
-    buckets.append(mix(hash_ranges(data, ends - sizes, ends)))
-    owners.append(np.arange(len(marked)))
-    return (np.concatenate(buckets) & np.uint64(BUCKETS - 1)).astype(np.int64), np.concatenate(owners)
+    buckets.append(_bucket(mix(hash_ranges(data, ends - sizes, ends))))
+    owners.append(np.arange(len(marked), dtype=np.int32))
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 def _document_words(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -62,19 +70,44 @@ def _document_words(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray,
 
 @dataclass
 class ToxicityModel:
-    """``weights`` is the product of each bucket's embedding with the softmax."""
+    """``weights`` is the product of each bucket's embedding with the softmax.
+
+    ``slope`` and ``middle`` make a document's probability from the logarithm of
+    its words' average.
+    """
 
     weights: np.ndarray
     bias: float
+    slope: float = 1.0
+    middle: float = -5.0
 
-    def score(self, texts: list[bytes | None]) -> np.ndarray:
-        """Probability that each text is toxic; null and empty texts get 0."""
+    def average(self, texts: list[bytes | None]) -> np.ndarray:
+        """How toxic the different words of each text are on average; 0 without words."""
         words, text, word = _document_words(texts)
         if not words:
             return np.zeros(len(texts))
         buckets, owner = _subwords(words)
         logit = np.bincount(owner, self.weights[buckets], len(words)) / np.bincount(owner, minlength=len(words)) + self.bias
-        return 1 - np.exp(-np.bincount(text, np.logaddexp(0, logit)[word], len(texts)))
+        return np.bincount(text, np.logaddexp(0, logit)[word], len(texts)) / np.maximum(1, np.bincount(text, minlength=len(texts)))
+
+    def score(self, texts: list[bytes | None]) -> np.ndarray:
+        """Probability that each text is toxic; null and empty texts get 0."""
+        average = self.average(texts)
+        logit = self.slope * (np.log(np.maximum(average, LEAST_AVERAGE)) - self.middle)
+        return np.where(average > 0, 1 / (1 + np.exp(-np.clip(logit, -50, 50))), 0)
+
+    def fit_average(self, texts: list[bytes], labels: np.ndarray, steps: int = 30) -> None:
+        """Fit ``slope`` and ``middle`` to the labels by Newton's method."""
+        run = max(1, len(texts) // 20)  # a part at a time, to bound memory
+        average = np.concatenate([self.average(texts[at : at + run]) for at in range(0, len(texts), run)])
+        x = np.stack([np.log(np.maximum(average, LEAST_AVERAGE)) - self.middle, np.ones(len(texts))])
+        weights = np.array([1.0, 0.0])
+        for _ in range(steps):
+            p = 1 / (1 + np.exp(-np.clip(weights @ x, -50, 50)))
+            change = x @ (p - labels) + 1e-3 * weights
+            weights -= np.linalg.solve((x * (p * (1 - p))) @ x.T + 1e-3 * np.eye(2), change)
+        if weights[0] > 0:
+            self.slope, self.middle = float(weights[0]), float(self.middle - weights[1] / weights[0])
 
 
 def _ranges(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +155,9 @@ def train(texts: list[bytes | None], labels: np.ndarray, steps: int = 700, batch
         bias -= rate * by_bias / np.sqrt(bias_squares)
     seen = np.zeros(BUCKETS, bool)
     seen[buckets] = True
-    return ToxicityModel(np.where(seen, embedding @ softmax, 0).astype(np.float32), float(bias))
+    model = ToxicityModel(np.where(seen, embedding @ softmax, 0).astype(np.float32), float(bias))
+    model.fit_average(texts, labels)
+    return model
 
 
 def _excerpt(longest: int) -> Column:
