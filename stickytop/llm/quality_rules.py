@@ -24,8 +24,9 @@ WINDOW = 8
 
 #: A measure is refused beyond the upper quartile plus this many spreads.
 SPREADS = 4.0
-#: Groups of fewer documents use the sketch of their language, and languages of fewer that of all.
-MIN_GROUP = 200
+#: A group's limit counts as its number of documents, that of its language as this many more;
+#: a language's limit is mixed with that of all documents in the same way.
+PRIOR = 200
 #: Measures with the least spread assumed for each, so that groups in which
 #: nearly all documents agree don't refuse small differences.
 MEASURES = {"symbol_share": 0.05, "word_length": 0.35, "dup_line_share": 0.05}
@@ -115,9 +116,12 @@ def learn_thresholds(statistics: DataFrame) -> DataFrame:
     chosen = groups.join(per_lang, F.col("lang").eqNullSafe(F.col("wide_lang"))).crossJoin(F.broadcast(merged([], "all")))
 
     def limit(name: str, least: float) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).when(F.col("wide_n") >= MIN_GROUP, F.col(f"wide_{name}")).otherwise(F.col(f"all_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + SPREADS * F.greatest(high - low, F.lit(least))
+        mixed = None
+        for tag in ("all_", "wide_", ""):
+            low, high = (F.kll_sketch_get_quantile_double(F.col(tag + name), F.lit(q)) for q in (0.25, 0.75))
+            own, n = high + SPREADS * F.greatest(high - low, F.lit(least)), F.col(f"{tag}n")
+            mixed = own if mixed is None else (n * own + PRIOR * mixed) / (n + PRIOR)
+        return mixed
 
     out = scratch_path(spark, "quality-thresholds")
     chosen.select("lang", "source", *(limit(n, least).alias(f"max_{n}") for n, least in MEASURES.items())).write.parquet(out)

@@ -59,6 +59,18 @@ def test_rare_languages_are_judged_by_all_documents(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(300), 301, 303]
 
 
+def test_limits_move_gradually_with_the_size_of_a_group(spark):
+    """Statistics made up for the test: a small source with more symbols than the others."""
+    row = lambda source, symbols: ("en", source, 100, 500, symbols, 0, 0, 5)
+    schema = "lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
+    limits = []
+    for n in (1, 100, 199, 200, 201, 2000):
+        table = spark.createDataFrame([row("web", 1)] * 3000 + [row("math", 60)] * n, schema)
+        limits.append(next(r.max_symbol_share for r in quality_rules.learn_thresholds(table).collect() if r.source == "math"))
+    assert limits == sorted(limits) and limits[0] < 0.25 and limits[-1] > 0.7
+    assert limits[4] - limits[2] < 0.01
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCUMENT_SCHEMA)
     assert quality_rules.quality_report(empty).collect() == []
