@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from stickytop.llm.columns import unused_name, with_text_columns
-from stickytop.llm.words import PUNCTUATION, hash_ranges, mix, split_words
+from stickytop.llm.words import PUNCTUATION, hash_ranges, mix, slices, split_words
 from stickytop.session import scratch_path
 
 BUCKETS = 1 << 18
@@ -98,8 +98,7 @@ class ToxicityModel:
 
     def fit_average(self, texts: list[bytes], labels: np.ndarray, steps: int = 30) -> None:
         """Fit ``slope`` and ``middle`` to the labels by Newton's method."""
-        run = max(1, len(texts) // 20)  # a part at a time, to bound memory
-        average = np.concatenate([self.average(texts[at : at + run]) for at in range(0, len(texts), run)])
+        average = np.concatenate([self.average(run) for _, run in slices(texts)])
         x = np.stack([np.log(np.maximum(average, LEAST_AVERAGE)) - self.middle, np.ones(len(texts))])
         weights = np.array([1.0, 0.0])
         for _ in range(steps):
@@ -117,14 +116,33 @@ def _ranges(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + first[chosen][owner], owner
 
 
+def _training_words(texts: list[bytes | None]) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number of different words, the pairs (text, word) in order of texts, and each word's subwords
+
+    as ``buckets[first[w]:first[w + 1]]``. Texts are taken a run at a time, so that
+    only the subwords of each different word stay in memory.
+    """
+    known: dict[bytes, int] = {}
+    pairs, buckets, sizes = [np.empty((2, 0), np.int64)], [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for at, run in slices(texts):
+        words, text, word = _document_words(run)
+        before = len(known)
+        number = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
+        pairs.append(np.stack([text + at, number[word]]) if words else pairs[0])
+        new = [w for w, k in zip(words, number.tolist(), strict=True) if k >= before]
+        if new:
+            found, owner = _subwords(new)
+            buckets.append(found[np.argsort(owner, kind="stable")])
+            sizes.append(np.bincount(owner, minlength=len(new)))
+    text, word = np.concatenate(pairs, axis=1)
+    return len(known), text, word, np.concatenate(buckets), np.cumsum(np.concatenate(sizes))
+
+
 def train(texts: list[bytes | None], labels: np.ndarray, steps: int = 700, batch: int = 48, rate: float = 0.15, seed: int = 0) -> ToxicityModel:
     """Fit embeddings and softmax together, with a step size for each weight (Adagrad)."""
-    words, text, word = _document_words(texts)
+    words, text, word, buckets, of_word = _training_words(texts)
     if not words or len(set(labels.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0)
-    buckets, owner = _subwords(words)
-    buckets = buckets[np.argsort(owner, kind="stable")]
-    of_word = np.append(0, np.cumsum(np.bincount(owner, minlength=len(words))))
     of_text = np.searchsorted(text, np.arange(len(texts) + 1))
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
