@@ -14,6 +14,8 @@ from stickytop.llm.words import column_bytes, slices
 
 #: Tables with at most this many rows are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 200_000
+#: Rows whose texts are unpacked at once, to bound a worker's memory.
+ROWS = 500
 
 
 def with_text_columns(
@@ -36,11 +38,12 @@ def with_text_columns(
     names = schema.names
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             parts = [compute(texts) for _, texts in slices(column_bytes(batch, text))]
             if parts:
                 columns = [pa.chunked_array([pa.array(p[i]) for p in parts]).combine_chunks() for i in range(len(fields))]
                 yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + columns, names)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return source.mapInArrow(run, schema)
 

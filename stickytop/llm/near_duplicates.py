@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from stickytop.llm.columns import join_by_size, unused_name, with_text_columns
+from stickytop.llm.columns import ROWS, join_by_size, unused_name, with_text_columns
 from stickytop.llm.words import WHITESPACE, column_bytes, mix, slices, split_words, window_hashes, windows_inside
 from stickytop.session import scratch_path
 
@@ -38,7 +38,7 @@ MAX_SHARED = 6
 #: Shingles per group of postings, to bound a task's memory.
 GROUP_SHINGLES = 1_500_000
 #: Bytes of text whose postings are dealt together.
-DEAL_BYTES = 4 << 20
+DEAL_BYTES = 2 << 20
 #: Shingles are compared by hashes of this many bits.
 TOKEN_BITS = 48
 
@@ -118,7 +118,7 @@ def _dealt_shingles(documents: DataFrame, size: int, groups: int, frequent: np.n
     width = np.uint64(-(-(1 << TOKEN_BITS) // groups))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             for _, texts in slices(column_bytes(batch, "text"), DEAL_BYTES):
                 measured = [shingle_sets(part, size) for _, part in slices(texts)]
                 sets, signatures = [s for own, _ in measured for s in own], np.concatenate([own for _, own in measured])
@@ -171,6 +171,7 @@ def _shared_shingles(documents: DataFrame, size: int, groups: int, frequent: np.
                 classes.append(np.frombuffer(c, np.uint64)[owner])
                 sizes.append(np.frombuffer(n, np.uint32)[owner])
         token, cls, n = np.concatenate(tokens), np.concatenate(classes), np.concatenate(sizes)
+        del tokens, classes, sizes
         order = np.argsort(token)
         token, cls, n = token[order], cls[order], n[order]
         again = np.zeros(len(token) + 1, bool)
