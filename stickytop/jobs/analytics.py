@@ -135,6 +135,11 @@ def hourly_total_anomalies_job(spark: SparkSession, tables: str) -> DataFrame:
     return timeseries.hourly_anomalies(raw_rows(spark, tables), REPLAY_FIRST_HOUR, REPLAY_LAST_HOUR)
 
 
+def explain_hourly_anomalies_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The three names that moved each abnormal application-hour most."""
+    return timeseries.anomaly_drivers(raw_rows(spark, tables), REPLAY_FIRST_HOUR, REPLAY_LAST_HOUR)
+
+
 def forecast_app_hourly_totals_job(spark: SparkSession, tables: str) -> DataFrame:
     """Next-day hourly totals per application: the last week's median with a 10-90% band."""
     return timeseries.seasonal_forecast(raw_rows(spark, tables), REPLAY_FIRST_HOUR, REPLAY_LAST_HOUR)

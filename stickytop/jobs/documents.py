@@ -13,6 +13,7 @@ from stickytop.operators.documents import (
     parse_documents,
     validate_documents,
 )
+from stickytop.plans.index_rebuild import FIELDS, RebuiltIndexes
 from stickytop.plans.indexing import index_archive, migrate
 from stickytop.session import scratch_path
 from stickytop.sinks.documents import export_documents, load_documents, read_export, read_store, write_documents
@@ -78,6 +79,13 @@ def migrate_index_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_store(spark, store).select("index_name", "doc_type", "source")
 
 
+def clean_index_rebuild_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild the monthly indexes without repeated loads; return the documents as stored."""
+    indexes = RebuiltIndexes(spark, scratch_path(spark, "rebuilt-indexes"))
+    indexes.rebuild(stored_docs(spark, tables))
+    return parse_documents(indexes.documents(), keep=("copies",)).select("index_name", "doc_type", *FIELDS, "copies")
+
+
 def parse_index_documents_job(spark: SparkSession, tables: str) -> DataFrame:
     """Typed metric columns of every stored document."""
     return parse_documents(stored_docs(spark, tables))

@@ -14,6 +14,8 @@ STEP_HOUR = to_epoch("2025-06-02 00:00:00")
 REPLAY_FIRST_HOUR = STEP_HOUR
 REPLAY_LAST_HOUR = to_epoch("2025-06-15 23:00:00")
 REPLAY_HOURS = (REPLAY_LAST_HOUR - REPLAY_FIRST_HOUR) // HOUR + 1
+# Sizes of the top-K to choose from.
+COMPARED_SIZES = [1, 3, 5, 10]
 # Last days of the weeks whose heaviest names are reported.
 WEEKS_UNTIL = [f"2025-06-{day:02}" for day in range(8, 16)]
 # A scheduled run that starts ten minutes past the hour.
@@ -31,3 +33,5 @@ EXTRACT_MONTH = "2025-05"
 EXPORT_INDEX = "metric-202505"
 EXPORT_DOC_TYPE = "metric"
 LOAD_INDEX = "metric-copy-202505"
+# Application that has left the service.
+DEPARTED_APP = "500017"

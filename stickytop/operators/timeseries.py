@@ -91,6 +91,42 @@ def hourly_anomalies(
     return flagged.select("app_id", F.timestamp_seconds("h").alias("hour_ts"), "total", "mean", "std")
 
 
+def anomaly_drivers(
+    raw: DataFrame, first_hour: int, last_hour: int, lookback: int = 24, threshold: float = 3.0, names: int = 3
+) -> DataFrame:
+    """The names that drove each abnormal application-hour away from the hours before it.
+
+    A name's departure is its total in the hour minus its mean over the
+    ``lookback`` hours before, silent hours counting as 0, so the departures of
+    all names add up to the application's (see ``hourly_anomalies``). Listed are
+    the ``names`` largest that point the same way, ties by content. Departures
+    are compared as whole numbers, ``lookback`` times their size.
+    """
+    in_range = F.col("hour_ts").between(F.timestamp_seconds(F.lit(first_hour)), F.timestamp_seconds(F.lit(last_hour)))
+    by_name = raw.where(in_range).groupBy("app_id", "content", "hour_ts").agg(F.sum("cnt").alias("cnt"))
+    abnormal = hourly_anomalies(by_name, first_hour, last_hour, lookback, threshold)
+    # Each abnormal hour once for itself and for every hour that it is compared with.
+    compared = abnormal.select(
+        "app_id",
+        F.col("hour_ts").alias("at"),
+        (F.col("total") - F.col("mean")).alias("departure"),
+        F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(lookback)), lambda i: F.timestamp_seconds(epoch("hour_ts") - i * HOUR))).alias("back", "hour_ts"),
+    )
+    now, before = (F.coalesce(F.sum(F.when(side, F.col("cnt"))), F.lit(0)) for side in (F.col("back") == 0, F.col("back") > 0))
+    moved = by_name.join(compared, ["app_id", "hour_ts"]).groupBy("app_id", "at", "departure", "content").agg(now.alias("metric_total"), before.alias("before"))
+    moved = moved.withColumn("moved", F.col("metric_total") * lookback - F.col("before")).where(F.col("moved") * F.signum("departure") > 0)
+    order = Window.partitionBy("app_id", "at").orderBy(F.abs("moved").desc(), "content")
+    return moved.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= names).select(
+        "app_id",
+        F.col("at").alias("hour_ts"),
+        "content",
+        "metric_total",
+        (F.col("before") / lookback).alias("metric_mean"),
+        (F.col("moved") / lookback / F.col("departure")).alias("share"),
+        "rank",
+    )
+
+
 def seasonal_forecast(
     raw: DataFrame, first_hour: int, last_hour: int, days: int | None = None, horizon_hours: int = 24
 ) -> DataFrame:
