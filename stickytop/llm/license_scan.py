@@ -14,7 +14,7 @@ Only DataFrame functions are used; the templates are a small fixed table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Phrases that must stand word for word, with the label that each gives.
@@ -44,29 +44,33 @@ MAX_SHIFT = 3
 _WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def _template_pairs(documents: DataFrame) -> DataFrame:
-    """Each pair of neighbouring template words with its place, the template's length in pairs and bits of the places with numbers."""
+#: Places of a template are kept as bits of whole numbers, this many in each.
+_BITS = 64
+
+
+def _template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
+    """Each pair of neighbouring template words with its place, the template's length in pairs and how many of them hold numbers."""
     rows = []
-    for exact, texts in ((True, PHRASES), (False, NOTICES)):
+    for exact, texts in ((True, phrases), (False, notices)):
         for text, label in texts.items():
             words = text.split()
             pairs = list(enumerate(zip(words, words[1:], strict=False)))
-            numbers = sum(1 << i for i, pair in pairs if any(c.isdigit() for c in "".join(pair)))
-            rows += [(text, exact, label, len(pairs), numbers, i, a, b) for i, (a, b) in pairs]
-    table = documents.sparkSession.createDataFrame(
-        rows, "template string, exact boolean, label string, pairs int, numbers long, place int, one string, two string"
-    )
-    return table.select("template", "exact", "label", "pairs", "numbers", "place", F.xxhash64("one", "two").alias("pair"))
+            numbered = [any(c.isdigit() for c in "".join(pair)) for _, pair in pairs]
+            rows += [(text, exact, label, len(pairs), sum(numbered), i, numbered[i], a, b) for i, (a, b) in pairs]
+    table = spark.createDataFrame(rows, "text string, exact boolean, label string, pairs int, numbers int, place int, numbered boolean, one string, two string")
+    template = F.xxhash64("exact", "text").alias("template")
+    return table.select(template, "exact", "label", "pairs", "numbers", "place", "numbered", F.xxhash64("one", "two").alias("pair"))
 
 
-def scan_licenses(documents: DataFrame) -> DataFrame:
+def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """One row per document: word and occurrence counts, labels and score.
 
-    n_base counts the places of PHRASES, first_word and last_word are the
-    smallest and largest of them, base_labels their labels; labels has those of
-    NOTICES too. score is the largest share of a template found. Null and
-    empty texts have no words, no labels and score 0. Repeated rows and
-    repeated or null ids are kept apart.
+    ``phrases`` and ``notices`` map templates of any length, in lower-case words
+    with single spaces, to their labels. n_base counts the places of phrases,
+    first_word and last_word are the smallest and largest of them, base_labels
+    their labels; labels has those of notices too. score is the largest share of
+    a template found. Null and empty texts have no words, no labels and score 0.
+    Repeated rows and repeated or null ids are kept apart.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORDS), F.lit(0))
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
@@ -77,21 +81,21 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         F.posexplode_outer(F.arrays_zip(F.col("words").alias("one"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("two"))).alias("at", "both"),
     ).select("row", "doc_id", "n_words", F.coalesce("at", F.lit(0)).alias("at"), F.xxhash64("both.one", "both.two").alias("pair"))
-    votes = places.join(F.broadcast(_template_pairs(documents)), "pair", "left").filter("template is not null or at = 0")
+    votes = places.join(F.broadcast(_template_pairs(documents.sparkSession, phrases, notices)), "pair", "left").filter("template is not null or at = 0")
 
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))
-    diagonals = votes.groupBy("row", "doc_id", "n_words", "template", "exact", "label", "pairs", "numbers", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.bit_or(bit).alias("places")
-    )
+    template = ["row", "doc_id", "n_words", "template", "exact", "label", "pairs", "numbers"]
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place") % _BITS)
+    found_bits = [F.bit_or(bit).alias("places"), F.bit_or(F.when(F.col("numbered"), bit).otherwise(F.lit(0).cast("long"))).alias("versions")]
+    diagonals = votes.groupBy(*template, (F.col("at") - F.col("place")).alias("start"), F.floor(F.col("place") / _BITS).alias("block")).agg(*found_bits)
     ordered = Window.partitionBy("row", "template").orderBy("start")
-    apart = F.col("exact") | (F.col("start") - F.lag("start").over(ordered) > MAX_SHIFT)
+    apart = F.col("start") - F.lag("start").over(ordered) > F.when(F.col("exact"), 0).otherwise(MAX_SHIFT)
     merged = diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("apart").over(ordered))
-    spans = merged.groupBy("row", "doc_id", "n_words", "template", "exact", "label", "pairs", "numbers", "span").agg(
-        F.bit_or("places").alias("places"), F.min("start").alias("start")
+    blocks = merged.groupBy(*template, "span", "block").agg(F.bit_or("places").alias("places"), F.bit_or("versions").alias("versions"), F.min("start").alias("start"))
+    spans = blocks.groupBy(*template, "span").agg(
+        (F.sum(F.bit_count("places")) / F.col("pairs")).alias("share"), F.sum(F.bit_count("versions")).alias("versions"), F.min("start").alias("start")
     )
-    spans = spans.withColumn("share", F.bit_count("places") / F.col("pairs"))
     base = F.col("exact") & (F.col("share") >= 1)
-    found = base | (~F.col("exact") & (F.col("share") >= MIN_SHARE) & (F.col("places").bitwiseAND(F.col("numbers")) == F.col("numbers")))
+    found = base | (~F.col("exact") & (F.col("share") >= MIN_SHARE) & (F.col("versions") == F.col("numbers")))
     joined = lambda flag: F.array_join(F.array_sort(F.collect_set(F.when(flag, F.col("label")))), ",")
     return (
         spans.groupBy("row", "doc_id", "n_words")

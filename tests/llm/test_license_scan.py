@@ -57,5 +57,20 @@ def test_versions_must_match_and_repeats_count_once(spark):
     assert [r.labels for r in got] == list(texts.values())
 
 
+def test_templates_longer_than_a_page(spark):
+    # A made-up license of 500 words whose version stands near its end.
+    words = [a + b + c for a in ("grant", "term", "party", "work", "use") for b in "abcdefghij" for c in "klmnopqrst"]
+    words[450] = "version2"
+    text = " ".join(words)
+    other_version = text.replace("version2", "version3")
+    edited = " ".join(w for i, w in enumerate(words) if i % 50 != 7)
+    texts = [text, f"before {edited} after", other_version, " ".join(words[:300]), " ".join(words[::-1])]
+    documents = spark.createDataFrame(document_rows(texts), DOCUMENT_SCHEMA)
+    got = scan_licenses(documents, notices={text: "long"}).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["long", "long", "", "", ""]
+    exact = scan_licenses(documents, phrases={text: "long"}, notices={}).orderBy("doc_id").collect()
+    assert [(r.n_base, r.first_word) for r in exact] == [(1, 0)] + [(0, None)] * 4
+
+
 def test_empty_table(spark):
     assert scan_licenses(spark.createDataFrame([], DOCUMENT_SCHEMA)).collect() == []
