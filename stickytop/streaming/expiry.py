@@ -1,68 +1,67 @@
 """A notice from the stream when a metric has been silent for a day.
 
-Each metric's state is the last hour in which it arrived and what arrived then. A
-timer on arrival time ends the state with a notice after 24 hours, unless the
-metric returns before. State and timers are in the query's checkpoint, so a
-restart neither loses nor repeats a notice.
+Each micro-batch stores what arrived, by metric and arrival hour, and how far
+arrival time has come. It then gives the notices that fell due since the batch
+before, from the stored hours that a silence ending now can have begun in. A
+notice is due in one batch only, and a batch repeated after a failure replaces
+what it stored, so a restart neither loses nor repeats a notice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stickytop.config import MAX_NAME_LEN, TTL_SECONDS
-from stickytop.functions.text import control_trim, utf16_length
-from stickytop.functions.time import HOUR, epoch
+from stickytop.functions.time import epoch, floor_hour
+from stickytop.operators.events import events_as_raw_rows
+from stickytop.streaming.sinks import BatchLog
 
-_NOTICE = "app_id string, content string, last_epoch long, cnt long"
+_ARRIVALS = "app_id string, content string, hour long, cnt long, batch_id long"
+_NOTICES = "app_id string, content string, last_hour timestamp, expired_at timestamp, cnt long"
 
 
-def expiry_notices(events: DataFrame, ttl: int = TTL_SECONDS, max_len: int = MAX_NAME_LEN) -> DataFrame:
-    """``app_id, content, last_hour, expired_at, cnt`` for every silence of ``ttl`` seconds.
+@dataclass
+class ExpiryNotices:
+    """Notices and what they are made from, under ``root``.
 
     The stream must be in order of arrival, as collectors file it. Points without
     a value or with a name of ``max_len`` or more UTF-16 units only move time on.
     """
-    name = F.coalesce(F.col("metric"), F.lit(""))
-    points = events.withWatermark("ingest_ts", "0 seconds").select(
-        "ingest_ts",
-        control_trim("app_id").alias("app_id"),
-        control_trim(name).alias("content"),
-        (F.floor(epoch("ingest_ts") / HOUR) * HOUR).alias("hour"),
-        # Not a filter: that would run before the watermark sees the points.
-        F.when(utf16_length(name) < max_len, F.col("value")).alias("value"),
-    )
-    found = points.groupBy("app_id", "content").applyInPandasWithState(_notice(ttl), _NOTICE, "hour long, cnt long", "append", "EventTimeTimeout")
-    return found.select(
-        "app_id", "content", F.timestamp_seconds("last_epoch").alias("last_hour"), F.timestamp_seconds(F.col("last_epoch") + ttl).alias("expired_at"), "cnt"
-    )
 
+    root: str
+    ttl: int = TTL_SECONDS
+    max_len: int = MAX_NAME_LEN
 
-def _notice(ttl: int):
-    def step(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        hour, cnt = state.get if state.exists else (None, 0)
-        ended: list[tuple[int, int]] = []
-        if state.hasTimedOut:
-            ended.append((hour, cnt))
-            state.remove()
-        else:
-            arrived: dict[int, int] = {}
-            for chunk in chunks:
-                known = chunk[chunk["value"].notna()]
-                for h, total in known["value"].astype("int64").groupby(known["hour"]).sum().items():
-                    arrived[int(h)] = arrived.get(int(h), 0) + int(total)
-            for h, total in sorted(arrived.items()):
-                if hour is not None and h - hour >= ttl:
-                    ended.append((hour, cnt))
-                hour, cnt = h, total + (cnt if h == hour else 0)
-            if hour is not None:
-                state.update((hour, cnt))
-                state.setTimeoutTimestamp((hour + ttl) * 1000 - 1)  # due once arrivals reach the full hour
-        if ended:
-            yield pd.DataFrame([(*key, *end) for end in ended], columns=["app_id", "content", "last_epoch", "cnt"])
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        points = events_as_raw_rows(batch.withColumn("event_ts", F.col("ingest_ts")), self.max_len)
+        arrived = points.groupBy("app_id", "content", epoch("hour_ts").alias("hour")).agg(F.sum("cnt").alias("cnt"))
+        BatchLog(f"{self.root}/arrivals")(arrived, batch_id)
+        BatchLog(f"{self.root}/marks")(batch.agg(F.max(epoch(floor_hour("ingest_ts"))).alias("reached")), batch_id)
+        marks = spark.read.schema("reached long, batch_id long").parquet(f"{self.root}/marks").where(F.col("batch_id") <= batch_id)
+        reached, before = marks.agg(F.max("reached"), F.max(F.when(F.col("batch_id") < batch_id, F.col("reached")))).first()
+        stored = spark.read.schema(_ARRIVALS).parquet(f"{self.root}/arrivals").where(F.col("batch_id") <= batch_id)
+        if before is not None:
+            stored = stored.where(F.col("hour") > before - self.ttl)
+        BatchLog(f"{self.root}/notices")(silences(stored, reached, self.ttl), batch_id)
 
-    return step
+    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True):
+        writer = events.writeStream.foreachBatch(self).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every notice given so far: ``app_id, content, last_hour, expired_at, cnt``."""
+        return spark.read.schema(_NOTICES).parquet(f"{self.root}/notices").select("app_id", "content", "last_hour", "expired_at", "cnt")
+
+
+def silences(arrivals: DataFrame, reached: int | None, ttl: int = TTL_SECONDS) -> DataFrame:
+    """The last hour before each silence of ``ttl`` seconds that is over by the hour ``reached``."""
+    hours = arrivals.groupBy("app_id", "content", "hour").agg(F.sum("cnt").alias("cnt"))
+    again = F.lead("hour").over(Window.partitionBy("app_id", "content").orderBy("hour"))
+    expired = F.col("hour") + ttl
+    ended = hours.withColumn("again", again).where((expired <= F.lit(reached)) & (F.col("again").isNull() | (F.col("again") >= expired)))
+    return ended.select("app_id", "content", F.timestamp_seconds("hour").alias("last_hour"), F.timestamp_seconds(expired).alias("expired_at"), "cnt")

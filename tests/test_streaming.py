@@ -20,6 +20,7 @@ from stickytop.plans.backfill import last_completed_hour, read_snapshots
 from stickytop.session import scratch_path
 from stickytop.sources import parse_snapshot_lines, read_table
 from stickytop.streaming.counts import COUNT_KEYS, dedup_hourly_counts, hourly_counts
+from stickytop.streaming.expiry import ExpiryNotices
 from stickytop.streaming.filing import read_filed_lines, start_filing, start_setting_aside
 from stickytop.streaming.revisions import RevisionLog, read_revisions
 from stickytop.streaming.sinks import BatchLog, read_latest, run_until_drained
@@ -222,3 +223,13 @@ def test_each_silence_has_one_notice_across_restarts(spark, events):
     latest = events.agg((F.floor(F.unix_seconds(F.max("ingest_ts")) / 3600) * 3600)).first()[0]
     assert got == silences([tuple(r) for r in arrived] + [(latest, "", "", None)], 86400)
     assert notices.where("unix_seconds(expired_at) - unix_seconds(last_hour) <> 86400").count() == 0
+
+
+def test_a_repeated_micro_batch_gives_its_notices_once(spark):
+    rows = [("a", "m", 1, hour) for hour in (0, 5, 40)] + [("a", "n", 2, 41), ("a", None, None, 70)]
+    points = spark.createDataFrame(rows, "app_id string, metric string, value long, hour long").withColumn("ingest_ts", F.timestamp_seconds(F.col("hour") * 3600))
+    notices = ExpiryNotices(scratch_path(spark, "repeated"))
+    for batch_id, (first, last) in [(0, (0, 5)), (1, (6, 40)), (1, (6, 40)), (2, (41, 70)), (2, (41, 70))]:
+        notices(points.where(F.col("hour").between(first, last)), batch_id)
+    got = notices.read(spark).select("content", F.unix_seconds("last_hour") / 3600, "cnt").collect()
+    assert sorted(tuple(r) for r in got) == [("m", 5, 1), ("m", 40, 1), ("n", 41, 2)]
