@@ -1,88 +1,50 @@
 """Small daily summaries of each application's volume by metric name.
 
 A summary keeps at most a fixed number of names with counters. When there are
-more, the largest counter that has no place is subtracted from all, and the sum
-of what was subtracted bounds how far any counter is too low: at most the volume
-divided by the number of names. Summaries of parts of a day, and of any days, add
-up to a summary of the whole with the same bound, so the raw lines can go once
-their day is summarised, and no task ever needs all names.
+more, the largest total that has no place is subtracted from all, and what was
+subtracted bounds how far any counter is too low: at most the volume divided by
+the number of names. Summaries of any days add up to a summary of the whole with
+the same bound, so the raw lines can go once their day is summarised.
+
+A day's names are ranked in parts first, so no task ever needs all names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stickytop.functions.time import utc_day
 
 #: Names in a summary.
 NAMES = 2000
-#: Parts of a day that are merged side by side before the whole day.
-SALTS = 64
-#: Counters that a task holds before it passes its summaries on.
-MAX_COUNTERS = 1_000_000
+#: Parts in which an application's names of a day are ranked before they are ranked together.
+PARTS = 16
 
 #: A row without ``content`` holds the summary's exact volume and how much counters may lack.
 SUMMARY_SCHEMA = "day date, app_id string, content string, cnt long, lack long"
 
 
-def _summary(counters: pd.Series, lack: int, names: int) -> tuple[pd.Series, int]:
-    """Keep ``names`` counters at most, subtracting the largest one that goes."""
-    if len(counters) > names:
-        counters = counters.sort_values(ascending=False)
-        cut = int(counters.iloc[names])
-        counters = counters.iloc[:names] - cut
-        counters, lack = counters[counters > 0], lack + cut
-    return counters, lack
-
-
-def _rows(day, app_id, counters: pd.Series, volume: int, lack: int) -> pd.DataFrame:
-    table = pd.DataFrame({"content": [None, *counters.index], "cnt": [volume, *counters.to_numpy()], "lack": [lack, *[0] * len(counters)]})
-    return table.assign(day=day, app_id=app_id)[["day", "app_id", "content", "cnt", "lack"]]
-
-
-def _merge(rows: pd.DataFrame, names: int) -> pd.DataFrame:
-    """One summary from all rows of several of one application and day."""
-    whole = rows[rows["content"].isna()]
-    counters = rows[rows["content"].notna()].groupby("content")["cnt"].sum()
-    counters, lack = _summary(counters, int(whole["lack"].sum()), names)
-    return _rows(rows["day"].iat[0], rows["app_id"].iat[0], counters, int(whole["cnt"].sum()), lack)
-
-
 def daily_summaries(rows: DataFrame, names: int = NAMES) -> DataFrame:
     """A summary per application and UTC day of valid raw rows with a positive count."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple, tuple[pd.Series, int, int]] = {}
-
-        def pass_on() -> Iterator[pa.RecordBatch]:
-            for (day, app_id), (counters, volume, lack) in held.items():
-                counters, lack = _summary(counters, lack, names)
-                yield pa.RecordBatch.from_pandas(_rows(day, app_id, counters, volume, lack), schema, preserve_index=False)
-            held.clear()
-
-        for batch in batches:
-            totals = batch.to_pandas().groupby(["day", "app_id", "content"])["cnt"].sum()
-            for key, own in totals.groupby(level=[0, 1]):
-                own = own.droplevel([0, 1])
-                counters, volume, lack = held.get(key, (own.iloc[:0], 0, 0))
-                merged = own.add(counters, fill_value=0).astype("int64")
-                if len(merged) > 2 * names:
-                    merged, lack = _summary(merged, lack, names)
-                held[key] = merged, volume + int(own.sum()), lack
-            if sum(len(c) for c, _, _ in held.values()) > MAX_COUNTERS:
-                yield from pass_on()
-        yield from pass_on()
-
-    schema = pa.schema([("day", pa.date32()), ("app_id", pa.string()), ("content", pa.string()), ("cnt", pa.int64()), ("lack", pa.int64())])
-    positive = rows.where("cnt > 0").select(utc_day("hour_ts").alias("day"), "app_id", "content", "cnt")
-    parts = positive.mapInArrow(summarise, SUMMARY_SCHEMA).withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    merge = lambda table: _merge(table, names)
-    return parts.groupBy("day", "app_id", "salt").applyInPandas(merge, SUMMARY_SCHEMA).groupBy("day", "app_id").applyInPandas(merge, SUMMARY_SCHEMA)
+    day = ["day", "app_id"]
+    totals = rows.where("cnt > 0").groupBy(utc_day("hour_ts").alias("day"), "app_id", "content").agg(F.sum("cnt").alias("cnt"))
+    part = Window.partitionBy(*day, "part")
+    largest = [F.col("cnt").desc(), "content"]
+    # A part's volume stays with its first name, which is never left out.
+    ranked = totals.withColumn("part", F.pmod(F.xxhash64("content"), F.lit(PARTS))).select(
+        *day, "content", "cnt", F.row_number().over(part.orderBy(*largest)).alias("place"), F.sum("cnt").over(part).alias("volume")
+    )
+    found = ranked.where(F.col("place") <= names + 1).withColumn("volume", F.when(F.col("place") == 1, F.col("volume")))
+    whole = Window.partitionBy(*day)
+    found = found.withColumn("place", F.row_number().over(whole.orderBy(*largest)))
+    left_out = F.max(F.when(F.col("place") == names + 1, F.col("cnt"))).over(whole)
+    found = found.select(*day, "content", "cnt", "place", F.sum("volume").over(whole).alias("volume"), F.coalesce(left_out, F.lit(0)).alias("lack"))
+    entry = lambda content, cnt, lack: F.struct(content.alias("content"), cnt.alias("cnt"), lack.cast("long").alias("lack"))
+    counter = entry(F.col("content"), F.col("cnt") - F.col("lack"), F.lit(0))
+    volume = entry(F.lit(None).cast("string"), F.col("volume"), F.col("lack"))
+    entries = F.when(F.col("place") == 1, F.array(volume, counter)).otherwise(F.array(counter))
+    return found.where(F.col("place") <= names).select(*day, F.inline(entries)).where("content is null or cnt > 0")
 
 
 def heaviest_names(summaries: DataFrame, last_days: list[str], days: int = 7, share: float = 0.0075) -> DataFrame:
@@ -93,9 +55,10 @@ def heaviest_names(summaries: DataFrame, last_days: list[str], days: int = 7, sh
     volume divided by the number of names in a summary. Names are listed by their
     estimate, so those within that margin of the ``share`` may go either way.
     """
-    last = F.explode(F.array(*(F.lit(d).cast("date") for d in last_days)))
-    own = summaries.withColumn("last_day", last).where(F.datediff("last_day", "day").between(0, days - 1))
-    added = own.groupBy("last_day", "app_id", "content").agg(F.sum("cnt").alias("cnt"), F.sum("lack").alias("lack"))
+    within = lambda last: F.datediff(F.lit(last).cast("date"), "day").between(0, days - 1)
+    total = lambda last, name: F.sum(F.when(within(last), F.col(name))).alias(name)
+    periods = F.array(*(F.struct(F.lit(last).cast("date").alias("last_day"), total(last, "cnt"), total(last, "lack")) for last in last_days))
+    added = summaries.groupBy("app_id", "content").agg(periods.alias("periods")).select("app_id", "content", F.inline("periods")).where("cnt is not null")
     whole = added.where("content is null").select("last_day", "app_id", F.col("cnt").alias("volume"), F.col("lack").alias("most"))
     est = F.col("cnt") + F.col("most")
     return added.where("content is not null").join(whole, ["last_day", "app_id"]).where(est >= share * F.col("volume")).select("last_day", "app_id", "content", est.alias("est"))

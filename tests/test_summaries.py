@@ -52,3 +52,15 @@ def test_estimates_keep_their_bounds(spark, partitions, names):
 def test_no_rows(spark):
     none = spark.createDataFrame([], "hour_ts timestamp, app_id string, content string, cnt long")
     assert heaviest_names(daily_summaries(none), ["2025-06-09"]).collect() == []
+
+
+def test_applications_and_days_cost_no_python_call_each(spark):
+    table = spark.createDataFrame(skewed_rows(1, 10), "hour_ts timestamp, app_id string, content string, cnt long")
+    assert "Pandas" not in daily_summaries(table)._jdf.queryExecution().toString()
+
+
+def test_counters_lack_no_more_than_the_first_name_left_out(spark):
+    rows = [(DAYS[0], "a", f"n{i:02}", 100 - i) for i in range(40)]
+    table = spark.createDataFrame(rows, "hour_ts timestamp, app_id string, content string, cnt long").repartition(9)
+    got = sorted((r.content or "", r.cnt, r.lack) for r in daily_summaries(table, 3).collect())
+    assert got == [("", sum(r[3] for r in rows), 97), ("n00", 3, 0), ("n01", 2, 0), ("n02", 1, 0)]
