@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stickytop.functions.time import HOUR
-from stickytop.operators.replay import latest_nonempty_step, snapshot_history, upsert_serving
+from stickytop.operators.replay import archive_from_totals, latest_nonempty_step, snapshot_history, upsert_serving
 from stickytop.plans.backfill import BackfillPaths, last_completed_hour, read_snapshot_hour, run_backfill
 from stickytop.plans.corrections import correct_hour
 from stickytop.plans.hourly import hourly_step
@@ -300,3 +300,17 @@ def test_pruned_replay_matches_brute_force_on_random_hours(spark, raw, state, k)
         for r in snapshot_history(raw_df, init_df, FIRST, last, k, 86400).collect()
     )
     assert got == brute_force(raw_rows, state, FIRST, last, k, 86400)
+
+
+def test_an_hours_archive_is_merged_in_few_partitions(spark):
+    rows = [(FIRST, "a", f"n{i}", 1) for i in range(400)]
+    totals = spark.createDataFrame(rows, "h long, app_id string, content string, cur long")
+    none = spark.createDataFrame([], "h long, app_id string, content string, cnt long, last_ts long")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        archive = archive_from_totals(totals, None, none, FIRST, FIRST)
+        assert archive.count() == len(rows)
+        assert archive.select(F.spark_partition_id()).distinct().count() <= 4
+    finally:
+        spark.conf.unset(setting)
