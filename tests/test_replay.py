@@ -6,12 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stickytop.functions.time import HOUR
+from stickytop.operators import replay
 from stickytop.operators.replay import archive_from_totals, latest_nonempty_step, snapshot_history, upsert_serving
 from stickytop.plans.backfill import BackfillPaths, last_completed_hour, read_snapshot_hour, run_backfill
 from stickytop.plans.corrections import correct_hour
@@ -142,6 +144,18 @@ def test_backfill_resumes_without_redoing_or_skipping(spark):
     assert final.count() > 0
 
 
+def test_many_applications_are_folded_at_once(spark, monkeypatch):
+    raw = spark.createDataFrame([(dt.datetime(2025, 6, 2), "a", "x", 1)], "hour_ts timestamp, app_id string, content string, cnt long")
+    plan = snapshot_history(raw, None, FIRST, LAST)._jdf.queryExecution().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+    monkeypatch.setattr(replay, "FOLD_ROWS", 5)
+    apps = [app for app, rows in zip("abcdef", (1, 3, 12, 2, 1, 4), strict=True) for _ in range(rows)]
+    batches = [pa.RecordBatch.from_pydict({"app_id": apps[i : i + 2]}) for i in range(0, len(apps), 2)]
+    tables = [t["app_id"].to_pylist() for t in replay._whole_applications(iter(batches))]
+    assert sum(tables, []) == apps
+    assert ["".join(sorted(set(t))) for t in tables] == ["ab", "cdef"]
+
+
 def test_a_corrected_hour_replaces_itself_and_later_hours(spark):
     lines, snap_lines = synthetic_lines(spark), synthetic_snapshot(spark)
     corrected = HOURS[9]
