@@ -91,11 +91,32 @@ def _stored_hours(path: str, spark, hours: range) -> DataFrame:
 
 
 def _replace(rows: DataFrame, steps: DataFrame, path: str, hour_col: str, hours: range) -> None:
-    """Put ``rows`` in the place of what is stored for these steps (``h, app_id``)."""
+    """Put ``rows`` in the place of what is stored for these steps (``h, app_id``).
+
+    Stored rows lie together by hour and stay so; only the new ones are shuffled.
+    """
     touched = sorted(r[0] for r in steps.select("h").distinct().collect())
     if not touched:
         return
-    keys = steps.select(F.col("h").alias(hour_col), "app_id")
     stored = _stored_hours(path, rows.sparkSession, hours).where(F.col(hour_col).isin(touched))
-    merged = stored.join(keys, [hour_col, "app_id"], "left_anti").unionByName(rows)
-    write_by_hour(_kept(merged.select(*stored.columns), "corrected-hours"), path, hour_col, touched)
+    merged = outside_steps(stored, steps, hour_col).unionByName(rows.select(*stored.columns).hint("rebalance", hour_col))
+    write_by_hour(_kept(merged, "corrected-hours"), path, hour_col, touched, gathered=True)
+
+
+def outside_steps(rows: DataFrame, steps: DataFrame, hour_col: str) -> DataFrame:
+    """Rows later than their application's last step, or of applications without any.
+
+    A correction steps each application from its first hour on without a gap, so one
+    row per application tells what was replaced, and is small enough for every task.
+    """
+    return _with_last_step(rows, steps, "left").where(F.col("_last").isNull() | (F.col(hour_col) > F.col("_last"))).drop("_last")
+
+
+def inside_steps(rows: DataFrame, steps: DataFrame, hour_col: str = "h") -> DataFrame:
+    """Rows up to their application's last step."""
+    return _with_last_step(rows, steps, "inner").where(F.col(hour_col) <= F.col("_last")).drop("_last")
+
+
+def _with_last_step(rows: DataFrame, steps: DataFrame, how: str) -> DataFrame:
+    last = steps.groupBy("app_id").agg(F.max("h").alias("_last"))
+    return rows.join(F.broadcast(last), "app_id", how).select(*rows.columns, "_last")

@@ -16,7 +16,7 @@ from stickytop.functions.time import HOUR
 from stickytop.operators import replay
 from stickytop.operators.replay import archive_from_totals, latest_nonempty_step, snapshot_history, upsert_serving
 from stickytop.plans.backfill import BackfillPaths, last_completed_hour, read_snapshot_hour, run_backfill
-from stickytop.plans.corrections import correct_hour
+from stickytop.plans.corrections import correct_hour, inside_steps, outside_steps
 from stickytop.plans.hourly import hourly_step
 from stickytop.session import scratch_path
 from stickytop.sinks.files import hour_label
@@ -202,6 +202,16 @@ def test_a_correction_stops_where_the_winners_are_again_those_stored(spark):
         correct_hour(lines, snap_lines, HOURS[0], HOURS[-1] + HOUR, out)
 
 
+def test_replaced_steps_are_told_apart_without_shuffling_stored_rows(spark):
+    rows = spark.createDataFrame([(h, app) for h in (1, 2, 3) for app in ("a", "b", None)], "h long, app_id string")
+    steps = spark.createDataFrame([(1, "a"), (2, "a")], "h long, app_id string")
+    inside, outside = inside_steps(rows, steps), outside_steps(rows, steps, "h")
+    assert sorted(map(tuple, inside.collect())) == [(1, "a"), (2, "a")]
+    assert {tuple(r) for r in outside.collect()} == {tuple(r) for r in rows.collect()} - {(1, "a"), (2, "a")}
+    for df in (inside, outside):
+        assert "SortMergeJoin" not in df._jdf.queryExecution().toString()
+
+
 def test_every_processed_hour_has_a_folder(spark):
     """Hours without lines and members, so that the next run finds a snapshot."""
     none = synthetic_lines(spark).limit(0)
