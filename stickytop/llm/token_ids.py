@@ -1,24 +1,35 @@
 """Token ids of texts from a tokenizer file, with repeated pieces encoded once.
 
-A byte-level BPE never joins text across a space between two visible
-characters. Texts are cut there, each different piece is encoded once by the
-tokenizers library, and ids are put together by lookup; the ids are those of
-encoding whole texts.
+A byte-level BPE never joins text across certain places: before a space next to a
+visible character, and between letters and signs, for example. Texts are cut there,
+each different piece is encoded once by the tokenizers library, and ids are put
+together by lookup; the ids are those of encoding whole texts.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 #: Pieces remembered by a worker before it starts afresh.
 MAX_PIECES = 800_000
-#: A word of Latin letters and what follows it, which begins with an ASCII sign
-#: or digit. The tokenizer always cuts there.
-_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([\\x00-@\\[-`{-\\x7f].*)", re.DOTALL)
+
+_BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES, list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+#: ASCII that is no letter and no space.
+_SIGN = (_BYTES < 128) & ~_LETTER & (_BYTES != 32)
+_LINE_BREAK = np.isin(_BYTES, list(b"\t\n\v\f\r"))
+#: Surely no white space. Characters that begin with the bytes C2, E1, E2 or E3 may be some.
+_VISIBLE = ~np.isin(_BYTES, list(b"\t\n\v\f\r \x1c\x1d\x1e\x1f"))
+_DOUBTFUL = np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+#: First bytes of the Latin letters from U+00C0 on, among which are two signs.
+_LATIN = (_BYTES >= 0xC3) & (_BYTES <= 0xC9)
+#: Visible signs and digits that a letter after them never joins; an apostrophe may begin "'s".
+_BEFORE_LETTER = _SIGN & _VISIBLE & (_BYTES != ord("'"))
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -26,6 +37,46 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _after(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each byte, the flag of the one before it in its text."""
+    moved = np.zeros(len(flags), bool)
+    moved[1:] = flags[:-1]
+    moved[starts] = False
+    return moved
+
+
+def piece_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the pieces of joined UTF-8 texts begin; ``starts`` are those of the texts that aren't empty."""
+    letter, visible = _LETTER[data], _VISIBLE[data]
+    at = np.flatnonzero(_DOUBTFUL[data])
+    visible[at] = visible[at + 1] = False
+    at = at[data[at] != 0xC2]
+    visible[at + 2] = False
+    at = np.flatnonzero(_LATIN[data])
+    at = at[(data[at] != 0xC3) | ((data[at + 1] != 0x97) & (data[at + 1] != 0xB7))]
+    letter[at] = letter[at + 1] = True
+
+    visible_next = np.zeros(len(data), bool)
+    visible_next[:-1] = visible[1:]
+    visible_next[starts[1:] - 1] = False
+    cut = (data == 32) & (_after(visible, starts) | visible_next)
+    cut |= _SIGN[data] & _after(letter, starts)
+    cut |= letter & _after(_BEFORE_LETTER[data], starts)
+    # The last line break before a visible character stands alone.
+    at = np.flatnonzero(_LINE_BREAK[data] & visible_next)
+    cut[at] = cut[at + 1] = True
+    cut[starts] = True
+    return np.flatnonzero(cut)
+
+
+def _values(array: pa.LargeBinaryArray, bounds: np.ndarray | None = None) -> list[bytes]:
+    """The values of a new array without nulls, or with ``bounds`` those between each two places joined."""
+    _, places, data = array.buffers()
+    data = data.to_pybytes()
+    places = np.frombuffer(places, np.int64)[: len(array) + 1]
+    return [data[a:b] for a, b in pairwise((places if bounds is None else places[bounds]).tolist())]
+
+
 class PieceEncoder:
     """Encodes texts to ids as little-endian unsigned 32-bit integers."""
 
@@ -36,8 +87,7 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
-        self._following: dict[str, bytes | None] = {}
-        self._endings: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self._after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a space
@@ -47,62 +97,44 @@ class PieceEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _ids_after_space(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece after a space; pieces have no space and no white space at their ends.
+        """Ids of pieces that begin with a space and have no other white space.
 
         Many are encoded as one text and told apart by the ids that begin with a space.
         """
         result: list[bytes] = []
         for at in range(0, len(pieces), 2000):
-            joined = self._ids(["".join(" " + p for p in pieces[at : at + 2000])])[0]
+            joined = self._ids(["".join(pieces[at : at + 2000])])[0]
             starts = 4 * np.flatnonzero(self._after_space[np.frombuffer(joined, "<u4")])
             result += [joined[a:b] for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(joined)], strict=True)]
         return result
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of new pieces; a word with signs after it shares those of the bare word."""
-        known, endings = self._following, self._endings
-        cut = [m for m in map(_WORD.fullmatch, (p for p in pieces if not p.isalpha())) if m]
-        split = {m[0] for m in cut}
-        whole = [p for p in pieces if p not in split]
-        whole += {m[1] for m in cut if m[1] not in known}
-        known.update(zip(whole, self._ids_after_space(whole), strict=True))
-        new = list({m[2] for m in cut if m[2] not in endings})
-        endings.update(zip(new, self._ids(new), strict=True))
-        known.update((m[0], known[m[1]] + endings[m[2]]) for m in cut)
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Remember the ids of new pieces."""
+        words, others = [], []
+        for piece in pieces:
+            text = piece.decode()
+            (words if text[0] == " " and text.split() == [text[1:]] else others).append(text)
+        for texts, ids in (words, self._ids_after_space(words)), (others, self._ids(others)):
+            self._known.update(zip(map(str.encode, texts), ids, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        known = self._following
-        if len(known) + len(self._endings) > self._max_pieces:
+        known = self._known
+        if len(known) > self._max_pieces:
             known.clear()
-            self._endings.clear()
-        cut = [t.split(" ") for t in texts]
-        firsts = [pieces.pop(0) for pieces in cut]
-        new = [p for p in set().union(*cut) if p not in known]
-        plain = [p for p in new if p and not p[0].isspace() and not p[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        self._learn(plain)
-        result = []
-        for text, first, ids, pieces in zip(texts, firsts, self._ids(firsts), cut, strict=True):
-            rest = list(map(known.__getitem__, pieces))
-            if None in rest or (rest and (not first or first[-1].isspace())):
-                # White space next to a space: those pieces belong together.
-                result.append(b"".join(self._ids(_whole_pieces(text))))
-            else:
-                result.append(ids + b"".join(rest))
-        return result
-
-
-def _whole_pieces(text: str) -> list[str]:
-    """The text cut only before single spaces between visible characters."""
-    pieces = [""]
-    for i, part in enumerate(text.split(" ")):
-        if i == 0:
-            pieces[0] = part
-        elif pieces[-1] and part and not pieces[-1][-1].isspace() and not part[0].isspace():
-            pieces.append(" " + part)
-        else:
-            pieces[-1] += " " + part
-    return pieces
+        raw = [t.encode() for t in texts]
+        ends = np.cumsum([0, *map(len, raw)])
+        data = b"".join(raw)
+        if not data:
+            return [b""] * len(texts)
+        starts = piece_starts(np.frombuffer(data, np.uint8), np.unique(ends[:-1][np.diff(ends) > 0]))
+        offsets = np.append(starts, len(data))
+        cut = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        pieces = _values(cut.dictionary)
+        found = list(map(known.get, pieces))
+        if new := [p for p, ids in zip(pieces, found, strict=True) if ids is None]:
+            self._learn(new)
+            found = list(map(known.__getitem__, pieces))
+        return _values(pa.array(found, pa.large_binary()).take(cut.indices), np.searchsorted(offsets, ends))
 
 
 @functools.cache

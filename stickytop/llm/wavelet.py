@@ -49,11 +49,12 @@ class WaveletMatrix:
         digits = max(1, int(values.max(initial=0)).bit_length())
         width = -(-max(1, len(values)) // _BLOCK) * _BLOCK // 8
         planes = np.zeros((digits, width), np.uint8)
+        values = values.astype(np.min_scalar_type((1 << digits) - 1))
         for row, digit in enumerate(reversed(range(digits))):
-            ones = (values >> digit) & 1 == 1
+            ones = values & values.dtype.type(1 << digit) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[row, : len(packed)] = packed
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([np.compress(~ones, values), np.compress(ones, values)])
         return cls(len(values), planes)
 
     def _rank(self, row: int, at: np.ndarray) -> np.ndarray:

@@ -32,6 +32,23 @@ def test_pieces_give_the_ids_of_whole_texts(expected):
         assert [np.frombuffer(g, "<u4").tolist() for g in got] == [e[:-1].tolist() for e in expected]
 
 
+def test_known_words_are_not_encoded_again_beside_other_signs(monkeypatch):
+    encoder = PieceEncoder(tokenizer_path())
+    encoder.encode(["a word, a\nWord. (Here) is\n1 word"])
+    monkeypatch.setattr(encoder, "_ids", lambda texts: pytest.fail(f"encoded again: {texts}") if texts else [])
+    text = "a word.\nWord, a is\nHere) word,\n1"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == Tokenizer.from_file(tokenizer_path()).encode(text).ids
+
+
+def test_cuts_next_to_any_kind_of_character():
+    # Made-up texts of characters that the tokenizer treats differently.
+    signs = [*"abzé×÷жя中。 \n\t\r'sdt.,(19_\x1c\x00", "\u00a0", "\u0085", "\u3000", "\u2003", "\u0301", "\u0250", "½", "“", "'ll", " ", " ", "\n"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(signs, k=rng.choice([1, 2, 3, 5, 9, 40]))) for _ in range(20_000)]
+    whole = Tokenizer.from_file(tokenizer_path()).encode_batch(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in PieceEncoder(tokenizer_path()).encode(texts)] == [e.ids for e in whole]
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], list(np.random.default_rng(0).integers(0, 700, 3000))])
 def test_wavelet_matrix(values):
     values = np.array(values, np.uint32)
