@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stickytop.llm.columns import join_by_size
+from stickytop.llm.columns import ROWS, join_by_size
 from stickytop.llm.token_ids import encoder
 from stickytop.llm.words import column_bytes, slices
 from stickytop.session import scratch_path
@@ -144,7 +144,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         seen = np.zeros(size + 1, np.int64)
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             doc_ids = batch.column(0)
             for at, texts in slices(column_bytes(batch, "text")):
                 encoded = [e + END_ID.to_bytes(4, "little") for e in encoder(tokenizer).encode([(t or b"").decode() for t in texts])]
@@ -161,6 +161,7 @@ def cut_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) ->
                 ids = [encoded[d][4 * s : 4 * (s + n)] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist(), strict=True)]
                 columns = [doc_ids.take(pa.array(at + doc)), pa.array(start), pa.array(length), pa.array(tokens[doc]), pa.array(np.full(len(doc), task)), pa.array(nth), pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "task", "nth", "ids"])
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     path = scratch_path(documents.sparkSession, "token-pieces")
     source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -188,7 +189,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) -
     plan = plan_packing(histogram, size)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             start, length, nth, before = (batch.column(i).to_numpy() for i in (1, 2, 4, 5))
             sequence, offset = plan.place(length, nth + before)
             over = np.maximum(0, offset + length - size)  # what goes on in the next sequence
@@ -201,6 +202,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) -
             columns = [batch.column(0).take(pa.array(row)), pa.array(start[row] + skip), pa.array(size_of), batch.column(3).take(pa.array(row))]
             columns += [pa.array(np.concatenate([sequence, sequence[cut] + 1])), pa.array(np.concatenate([offset, np.zeros(len(cut), np.int64)])), pa.array(parts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+        pa.default_memory_pool().release_unused()
 
     offsets = counts.select(F.col("length").alias("of_length"), F.col("task").alias("of_task"), "before")
     ranked = join_by_size(pieces, offsets, (F.col("length") == F.col("of_length")) & (F.col("task") == F.col("of_task")), "inner")

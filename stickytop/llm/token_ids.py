@@ -15,8 +15,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-#: Pieces remembered by a worker before it starts afresh.
-MAX_PIECES = 800_000
+#: Pieces that a worker remembers.
+MAX_PIECES = 600_000
 
 _BYTES = np.arange(256)
 _LETTER = np.isin(_BYTES, list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
@@ -78,7 +78,12 @@ def _values(array: pa.LargeBinaryArray, bounds: np.ndarray | None = None) -> lis
 
 
 class PieceEncoder:
-    """Encodes texts to ids as little-endian unsigned 32-bit integers."""
+    """Encodes texts to ids as little-endian unsigned 32-bit integers.
+
+    Remembered pieces are in two halves. When the newer half is full, the older
+    one is dropped and the newer takes its place, from where pieces that occur
+    again move on, so frequent pieces stay.
+    """
 
     def __init__(self, path: str, max_pieces: int = MAX_PIECES):
         self._max_pieces = max_pieces
@@ -88,6 +93,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self._after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # how byte-level vocabularies write a space
@@ -118,9 +124,9 @@ class PieceEncoder:
             self._known.update(zip(map(str.encode, texts), ids, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > self._max_pieces:
-            known.clear()
+        if len(self._known) > self._max_pieces // 2:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
         raw = [t.encode() for t in texts]
         ends = np.cumsum([0, *map(len, raw)])
         data = b"".join(raw)
@@ -130,10 +136,11 @@ class PieceEncoder:
         offsets = np.append(starts, len(data))
         cut = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
         pieces = _values(cut.dictionary)
-        found = list(map(known.get, pieces))
-        if new := [p for p, ids in zip(pieces, found, strict=True) if ids is None]:
-            self._learn(new)
-            found = list(map(known.__getitem__, pieces))
+        if missing := [p for p in pieces if p not in known]:
+            known.update((p, older[p]) for p in missing if p in older)
+            if new := [p for p in missing if p not in known]:
+                self._learn(new)
+        found = list(map(known.__getitem__, pieces))
         return _values(pa.array(found, pa.large_binary()).take(cut.indices), np.searchsorted(offsets, ends))
 
 

@@ -40,6 +40,17 @@ def test_known_words_are_not_encoded_again_beside_other_signs(monkeypatch):
     assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == Tokenizer.from_file(tokenizer_path()).encode(text).ids
 
 
+def test_frequent_pieces_stay_in_a_bounded_memory(monkeypatch):
+    encoder = PieceEncoder(tokenizer_path(), max_pieces=100)
+    learned = []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.extend(pieces), learn(pieces)))
+    for i in range(60):
+        encoder.encode([" often" + "".join(f" {'q' * i}{k}" for k in "abcde")])
+        assert len(encoder._known) + len(encoder._older) <= 100 + 12
+    assert learned.count(b" often") == 1 and len(learned) > 200
+
+
 def test_cuts_next_to_any_kind_of_character():
     # Made-up texts of characters that the tokenizer treats differently.
     signs = [*"abzé×÷жя中。 \n\t\r'sdt.,(19_\x1c\x00", "\u00a0", "\u0085", "\u3000", "\u2003", "\u0301", "\u0250", "½", "“", "'ll", " ", " ", "\n"]
