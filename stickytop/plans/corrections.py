replay_corrected_hour: read and write each corrected hour once

Symptom: Correcting one hour read and copied far more stored rows than it changed.
Evidence: On the sf0.1 tables one run read 4.98 million rows and left 0.14 GB in scratch files. All snapshots were copied before the correction, and each touched hour was copied and cached before it was written again.
Fix: Corrected hours are read from the folders they replace, whose old files go only after the new ones are written. Only winners of the applications looked at are set aside for the comparison.
Effect: at 1 GB of input CPU 2833 -> 2191 s, shuffle 5.76 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 15.55 -> 9.45 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9587 -> 7895 s, shuffle 35.56 -> 35.56 GB, spill 0.00 -> 0.00 GB, read 96.21 -> 58.08 GB, longest task 63 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2722 -> 2284 s, shuffle 5.75 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 15.55 -> 9.45 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stickytop.config import DEFAULT_K, TTL_SECONDS
 from stickytop.functions.time import HOUR
 from stickytop.operators.replay import archive_from_totals, converging_history, hour_totals
-from stickytop.plans.backfill import CHUNK_HOURS, FOLD_HOURS, BackfillPaths, last_completed_hour, read_snapshot_hour, record_done, reopen, write_by_hour
+from stickytop.plans.backfill import CHUNK_HOURS, FOLD_HOURS, BackfillPaths, hours_with_rows, last_completed_hour, read_snapshot_hour, record_done, reopen, write_by_hour
 from stickytop.session import scratch_path
 from stickytop.sinks.files import hour_label
 from stickytop.sources.raw import parse_raw_lines
@@ -31,6 +31,7 @@ def correct_hour(
     k: int = DEFAULT_K,
     ttl: int = TTL_SECONDS,
     chunk_hours: int = CHUNK_HOURS,
+    earlier: str | None = None,
 ) -> DataFrame:
     """Redo a completed ``hour`` whose raw lines have changed, and what follows from it.
 
@@ -38,6 +39,9 @@ def correct_hour(
     outputs end as a new backfill would leave them. Returns the steps that were
     replayed (``h, app_id``). If the run stops halfway, the next backfill does the
     hour and all later ones again.
+
+    A new folder ``earlier`` gets the winners stored so far for the applications and
+    hours looked at. Those inside the returned steps are the ones that were replaced.
     """
     spark, paths = raw_lines.sparkSession, BackfillPaths(out_root.rstrip("/"))
     last = last_completed_hour(spark, paths)
@@ -55,6 +59,9 @@ def correct_hour(
         totals, stored = hour_totals(raw, start, end), _stored_hours(paths.snapshot, spark, hours)
         if differing is not None:
             totals, stored = (df.join(differing, "app_id", "left_semi") for df in (totals, stored))
+        if earlier is not None:
+            stored.write.mode("append").parquet(earlier)
+            stored = spark.read.schema(stored.schema).parquet(earlier).where(F.col("h") >= start)
         totals = _kept(totals, "corrected-totals")
         steps = _kept(converging_history(totals, state, stored, start, end, k, ttl), "corrected-winners")
         stepped, winners = steps.where("rank = 0"), steps.where("rank > 0")
@@ -63,7 +70,7 @@ def correct_hour(
         archived = archived.unionByName(stepped.where(F.col("h") == start).select("h", "app_id"))
         archive = archive_from_totals(totals, state, winners, start, end, ttl).join(archived.withColumnRenamed("h", "insert_ts"), ["insert_ts", "app_id"], "left_semi")
         _replace(winners, stepped.select("h", "app_id"), paths.snapshot, "h", hours)
-        _replace(archive, archived, paths.archive, "insert_ts", hours)
+        _replace(_kept(archive, "corrected-archives"), archived, paths.archive, "insert_ts", hours)
         replayed.append(stepped.select("h", "app_id"))
         differing = stepped.where((F.col("h") == end) & (F.col("mark") == 1)).select("app_id")
         if differing.isEmpty():
@@ -91,16 +98,21 @@ def _stored_hours(path: str, spark, hours: range) -> DataFrame:
 
 
 def _replace(rows: DataFrame, steps: DataFrame, path: str, hour_col: str, hours: range) -> None:
-    """Put ``rows`` in the place of what is stored for these steps (``h, app_id``).
+    """Put ``rows``, which are read from files, in the place of what is stored for these steps (``h, app_id``).
 
     Stored rows lie together by hour and stay so; only the new ones are shuffled.
+    Old files are removed only after all new ones are written, so the hours are
+    read from the folders that they are written to, without a copy in between.
     """
-    touched = sorted(r[0] for r in steps.select("h").distinct().collect())
+    touched = hours_with_rows(steps, "h")
     if not touched:
         return
     stored = _stored_hours(path, rows.sparkSession, hours).where(F.col(hour_col).isin(touched))
-    merged = outside_steps(stored, steps, hour_col).unionByName(rows.select(*stored.columns).hint("rebalance", hour_col))
-    write_by_hour(_kept(merged, "corrected-hours"), path, hour_col, touched, gathered=True)
+    others, filled = outside_steps(stored, steps, hour_col), hours_with_rows(rows, hour_col)
+    if touched - filled:
+        filled |= hours_with_rows(others.where(F.col(hour_col).isin(touched - filled)), hour_col)
+    merged = others.unionByName(rows.select(*stored.columns).hint("rebalance", hour_col))
+    write_by_hour(merged, path, hour_col, touched, gathered=True, stored=True, filled=filled)
 
 
 def outside_steps(rows: DataFrame, steps: DataFrame, hour_col: str) -> DataFrame:

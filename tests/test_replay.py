@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stickytop.functions.time import HOUR
 from stickytop.operators import replay
 from stickytop.operators.replay import archive_from_totals, latest_nonempty_step, snapshot_history, upsert_serving
+from stickytop.plans import corrections
 from stickytop.plans.backfill import BackfillPaths, last_completed_hour, read_snapshot_hour, run_backfill
 from stickytop.plans.corrections import correct_hour, inside_steps, outside_steps
 from stickytop.plans.hourly import hourly_step
@@ -202,6 +203,38 @@ def test_a_correction_stops_where_the_winners_are_again_those_stored(spark):
         correct_hour(lines, snap_lines, HOURS[0], HOURS[-1] + HOUR, out)
 
 
+def test_a_correction_copies_only_what_it_replays(spark, monkeypatch):
+    lines, snap_lines = synthetic_lines(spark), synthetic_snapshot(spark)
+    missing, out, earlier = HOURS[9], scratch_path(spark, "bf-corrected"), scratch_path(spark, "earlier")
+    paths = run_backfill(lines.where(F.unix_seconds("hour_ts") != missing), snap_lines, HOURS[0], HOURS[-1], out, k=2)
+    before = spark.read.parquet(paths.snapshot).drop("hour").collect()
+    kept, keep = [], corrections._kept
+    monkeypatch.setattr(corrections, "_kept", lambda df, name: kept.append(keep(df, name)) or kept[-1])
+    steps = correct_hour(lines, snap_lines, HOURS[0], missing, out, k=2, chunk_hours=5, earlier=earlier)
+    replayed = {(s.h, s.app_id) for s in steps.collect()}
+    assert {app for h, app in replayed if h > missing} < {"c", "hot", "quiet"}
+    for df in kept:
+        hour = "h" if "h" in df.columns else "insert_ts"
+        later = {r.app_id for r in df.where(F.col(hour) > missing).collect()}
+        assert later <= {app for h, app in replayed if h > missing}
+    replaced = inside_steps(spark.read.parquet(earlier), steps).select("h", "app_id", "content", "cnt", "last_ts", "rank", "mark").collect()
+    assert sorted(replaced) == sorted(r for r in before if (r.h, r.app_id) in replayed)
+
+
+def test_a_correction_can_empty_an_hour_or_one_application_of_it(spark):
+    at = lambda h: dt.datetime.fromtimestamp(h, dt.timezone.utc).replace(tzinfo=None)
+    table = lambda rows: spark.createDataFrame([(at(HOURS[i]), "f", f"{app}\tn\t5") for i, app in rows], "hour_ts timestamp, file string, line string")
+    stored = lambda paths: [sorted(spark.read.parquet(p).collect()) for p in (paths.snapshot, paths.archive)]
+    run = lambda rows, name: run_backfill(table(rows), None, HOURS[0], HOURS[3], scratch_path(spark, name), k=2, ttl=HOUR)
+    rows = [(0, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "b")]
+    paths = run(rows, "bf-full")
+    for gone in ((1, "a"), (2, "a")):
+        rows.remove(gone)
+        correct_hour(table(rows), None, HOURS[0], HOURS[gone[0]], paths.root, k=2, ttl=HOUR)
+        assert stored(paths) == stored(run(rows, "bf-fewer"))
+        assert all(os.path.isdir(f"{p}/hour={hour_label(h)}") for p in (paths.snapshot, paths.archive) for h in HOURS[:4])
+
+
 def test_replaced_steps_are_told_apart_without_shuffling_stored_rows(spark):
     rows = spark.createDataFrame([(h, app) for h in (1, 2, 3) for app in ("a", "b", None)], "h long, app_id string")
     steps = spark.createDataFrame([(1, "a"), (2, "a")], "h long, app_id string")
